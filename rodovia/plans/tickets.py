@@ -155,7 +155,7 @@ _DECODED_SQL = """
  FROM ticket_responses r,
  LATERAL (SELECT unnest(json_extract(r.body, '$[*]')) AS e,
                  unnest(range(1, CAST(json_array_length(r.body) AS BIGINT) + 1)) AS pos) u
- WHERE r.http_status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+ WHERE r.http_status = 200 AND (CASE WHEN json_valid(r.body) THEN json_type(r.body) END) = 'ARRAY'
    AND json_type(u.e) = 'OBJECT')
 """.format(fields=",\n".join(f"  json_extract_string(u.e, '$.{f}') AS \"{f}\"" for f in TICKET_FIELDS))
 
@@ -176,7 +176,7 @@ SELECT fetch_id, req_servico, req_empresa, req_dia, http_status, error,
             ELSE 'body' END AS reason
 FROM ticket_responses
 WHERE http_status IS NULL OR http_status <> 200 OR body IS NULL
-   OR NOT json_valid(body) OR json_type(body) <> 'ARRAY'
+   OR (CASE WHEN json_valid(body) THEN json_type(body) END) IS DISTINCT FROM 'ARRAY'
 """
 
 API_ERROR_RATES_SQL = """
@@ -185,7 +185,7 @@ WITH c AS (
          CASE WHEN http_status IS NULL THEN 'transport_error'
               WHEN http_status = 429 THEN 'throttled'
               WHEN http_status <> 200 THEN 'server_error'
-              WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'bad_body'
+              WHEN body IS NULL OR (CASE WHEN json_valid(body) THEN json_type(body) END) IS DISTINCT FROM 'ARRAY' THEN 'bad_body'
               WHEN json_array_length(body) = 0 THEN 'empty'
               ELSE 'ok' END AS outcome
   FROM ticket_responses)

@@ -1,9 +1,13 @@
 """Table sources and sinks over Parquet folders or JDBC.
 
-A Parquet table managed here is a folder of immutable versions. Appends add files to the
-current version in one write job; a replace writes a complete new version next to the old one,
-and readers switch to it only once Spark has committed it (its ``_SUCCESS`` file exists). A
-failed rebuild therefore leaves the previous table readable and intact.
+A Parquet table managed here is a folder of versions, and a version is a set of load folders,
+each written by one Spark job. A load counts once Spark has committed it (its ``_SUCCESS`` file
+exists), so readers never see half of a load:
+
+* an append adds one load to the current version; a caller-chosen load id makes it idempotent,
+  so a restarted run that already appended adds nothing;
+* a replace writes a new version whose single load becomes current when committed, leaving the
+  previous version intact if the build fails.
 """
 
 from __future__ import annotations
@@ -19,18 +23,24 @@ from pyspark.sql import types as T
 from rodovia.sources import storage
 
 _VERSION = re.compile(r"^v\d{17}-[0-9a-f]{8}$")
+_LOAD = re.compile(r"^load-[A-Za-z0-9_.=-]+$")
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
-def _new_version() -> str:
-    return f"v{time.strftime('%Y%m%d%H%M%S')}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+def _stamp() -> str:
+    return f"{time.strftime('%Y%m%d%H%M%S')}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_loads(spark: SparkSession, version: str) -> list[str]:
+    return [f"{version}/{d}" for d in storage.list_dirs(spark, version)
+            if _LOAD.match(d) and storage.path_exists(spark, f"{version}/{d}/_SUCCESS")]
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version of a managed table, or None if there is none."""
+    """Folder of the newest version with a committed load, or None if the table does not exist."""
     versions = [v for v in storage.list_dirs(spark, path) if _VERSION.match(v)]
     for v in reversed(versions):
-        if storage.path_exists(spark, f"{path}/{v}/_SUCCESS"):
+        if committed_loads(spark, f"{path}/{v}"):
             return f"{path}/{v}"
     return None
 
@@ -45,7 +55,7 @@ def read_table(spark: SparkSession, path: str, day: str | None = None, day_colum
     version = current_version(spark, path)
     if version is None:
         return None
-    df = spark.read.parquet(version)
+    df = spark.read.parquet(*committed_loads(spark, version))
     if day:
         df = df.where(F.col(day_column) == F.lit(day))
     return df
@@ -61,32 +71,34 @@ def _match_by_name(batch: DataFrame, target: T.StructType) -> DataFrame:
     return batch.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in target.fields])
 
 
-def append_table(spark: SparkSession, batch: DataFrame, path: str) -> str:
-    """Append ``batch`` by column name (case ignored) in one write job, creating the table with the
-    batch's schema when absent. Nothing is compared with existing rows. Returns the version folder."""
+def append_table(spark: SparkSession, batch: DataFrame, path: str, load_id: str | None = None) -> str | None:
+    """Append ``batch`` by column name (case ignored) as one load, creating the table with the batch's
+    schema when absent. Nothing is compared with existing rows.
+
+    Returns the folder of the new load. With ``load_id``, an already committed load of that id is
+    not written again (returns None); an uncommitted one left by a stopped attempt of the same run
+    is rewritten."""
     version = current_version(spark, path)
+    load = f"load-{load_id}" if load_id else f"load-{_stamp()}"
     if version is None:
-        version = f"{path}/{_new_version()}"
-        batch.write.mode("errorifexists").parquet(version)
-        return version
-    target = spark.read.parquet(version).schema
-    _match_by_name(batch, target).write.mode("append").parquet(version)
-    return version
+        version = f"{path}/v{_stamp()}"
+        out = batch
+    else:
+        if load_id and storage.path_exists(spark, f"{version}/{load}/_SUCCESS"):
+            return None
+        target = spark.read.parquet(committed_loads(spark, version)[0]).schema
+        out = _match_by_name(batch, target)
+    out.write.mode("overwrite").parquet(f"{version}/{load}")
+    return f"{version}/{load}"
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Publish ``df`` as a new version of the table, its schema taken from ``df``.
-
-    Inputs are read in full by the write job before the new version becomes visible, and a
-    failure leaves the previous version current."""
-    version = f"{path}/{_new_version()}"
-    df.write.mode("errorifexists").parquet(version)
-    return version
-
-
-def seed_table(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Create a managed table holding ``df`` (used to load an existing warehouse table)."""
-    return replace_table(spark, df, path)
+    """Publish ``df`` as a new version of the table, its schema taken from ``df``, and return the
+    folder of its data. The write job reads the inputs in full before the version becomes
+    current, and a failure leaves the previous version current."""
+    load = f"{path}/v{_stamp()}/load-{_stamp()}"
+    df.write.mode("errorifexists").parquet(load)
+    return load
 
 
 def check_identifier(name: str) -> str:
