@@ -199,6 +199,11 @@ def fetch_ticket_answers(spark: SparkSession, run: TicketRun, run_date, requests
     return spark.read.parquet(base).drop("chunk")
 
 
+def ticket_load_id(run_date) -> str:
+    """Load id of a ticket run's append: one per run date, so a restarted run appends once."""
+    return f"tickets-{as_date(run_date).isoformat()}"
+
+
 def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFrame) -> DataFrame:
     """Decode, clean and deduplicate staged answers, stage the batch with its audit and rejects,
     and append it to the ticket table once."""
@@ -222,7 +227,7 @@ def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFra
                               "rows_before bigint, rows_removed bigint, rows_kept bigint") \
             .write.mode("overwrite").parquet(f"{day_dir}/audit")
     staged_batch = spark.read.parquet(batch_path)
-    append_table(spark, staged_batch, run.ticket_table, load_id=f"tickets-{as_date(run_date).isoformat()}")
+    append_table(spark, staged_batch, run.ticket_table, load_id=ticket_load_id(run_date))
     return staged_batch
 
 

@@ -61,6 +61,15 @@ def read_table(spark: SparkSession, path: str, day: str | None = None, day_colum
     return df
 
 
+def read_load(spark: SparkSession, path: str, load_id: str) -> DataFrame | None:
+    """The rows one committed load added to the table's current version, or None."""
+    version = current_version(spark, path)
+    load = f"{version}/load-{load_id}"
+    if version is None or not storage.path_exists(spark, f"{load}/_SUCCESS"):
+        return None
+    return spark.read.parquet(load)
+
+
 def _match_by_name(batch: DataFrame, target: T.StructType) -> DataFrame:
     """Batch columns reordered and cast to the target's columns, names compared without case."""
     by_lower = {c.lower(): c for c in batch.columns}
