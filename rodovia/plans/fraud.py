@@ -143,25 +143,26 @@ def customer_links(tickets: DataFrame) -> DataFrame:
     return attrs.where(F.col("attr").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of a bipartite customer–attribute graph by min-label propagation.
 
     Each round sends every customer's label to its attributes and back (two aggregations, each
-    combined map-side), and stops when no label changes. Lineage is cut with ``checkpoint()``
-    into the shared checkpoint folder every few rounds. Returns (cus_id, ring_id)."""
-    labels = edges.groupBy("cus_id").agg(F.col("cus_id").alias("ring_id")).select("cus_id", "ring_id")
-    for rnd in range(1, max_rounds + 1):
+    combined map-side, so an attribute shared by many customers is reduced before the shuffle),
+    and stops when no label changes. Every round's labels are written with ``checkpoint()`` to
+    the shared checkpoint folder, which cuts the lineage and survives lost executors.
+    Returns (cus_id, ring_id) with ring_id the smallest customer id of the component."""
+    labels = edges.select("cus_id").distinct().withColumn("ring_id", F.col("cus_id")).checkpoint()
+    for _ in range(max_rounds):
         attr_min = edges.join(labels, "cus_id").groupBy("attr").agg(F.min("ring_id").alias("m"))
         proposed = edges.join(attr_min, "attr").groupBy("cus_id").agg(F.min("m").alias("m"))
         new = labels.join(proposed, "cus_id", "left").select(
-            "cus_id", F.least(F.col("ring_id"), F.coalesce(F.col("m"), F.col("ring_id"))).alias("ring_id"))
-        if rnd % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.join(labels, "cus_id").where(new["ring_id"] != labels["ring_id"]).limit(1).count()
+            "cus_id", F.least(F.col("ring_id"), F.coalesce(F.col("m"), F.col("ring_id"))).alias("ring_id")).checkpoint()
+        old = labels.select("cus_id", F.col("ring_id").alias("old_ring_id"))
+        changed = new.join(old, "cus_id").where(F.col("ring_id") < F.col("old_ring_id")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def fraud_ring_components(spark: SparkSession, source_dir: str) -> DataFrame:
