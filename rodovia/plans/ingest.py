@@ -9,8 +9,9 @@ actions and restarts never call the API again for a request whose answer is alre
 State folder of a ticket run (``{state}/tickets/run_date=D``):
 
 * ``answers/chunk=i`` — staged answers, one committed Parquet load per request chunk;
-* ``batch`` — the deduplicated tickets of the run, ``rejects`` — failed requests,
-  ``audit`` — rows before, removed and kept;
+* ``decoded`` — every decoded ticket with ids cleaned, ``batch`` — the deduplicated tickets of the
+  run, ``rejects`` — failed requests, ``audit`` — rows before, removed and kept (counted from the
+  written ``decoded`` and ``batch``);
 * the run's append to the ticket table uses the load id ``tickets-D``, so a restarted run that
   already appended adds nothing.
 """
@@ -21,7 +22,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodovia.functions.clean import clean_id
@@ -211,17 +212,18 @@ def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFra
     reason = reject_reason(F.col("http_status"), F.col("body"))
     answers.where(reason.isNotNull()).select(*TICKET_REQUEST, "http_status", "attempts", "error",
                                              reason.alias("reason")).write.mode("overwrite").parquet(f"{day_dir}/rejects")
-    decoded = (decode_tickets(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
-                              .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
-               .withColumn("agenciaId", clean_id(F.col("agenciaId")))
-               .withColumn("usuarioId", clean_id(F.col("usuarioId"))))
-    before, kept = Observation("before"), Observation("kept")
-    counted = decoded.observe(before, F.count(F.lit(1)).alias("rows"))
-    batch = keep_first(counted, TICKET_KEY, ["req_dia", "req_servico", "pos"]).select(*TICKET_FIELDS)
-    batch_path = f"{day_dir}/batch"
+    decoded_path, batch_path = f"{day_dir}/decoded", f"{day_dir}/batch"
     if not storage.path_exists(spark, f"{batch_path}/_SUCCESS"):
-        batch.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(batch_path)
-        n_before, n_kept = before.get["rows"], kept.get["rows"]
+        (decode_tickets(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
+                        .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
+         .withColumn("agenciaId", clean_id(F.col("agenciaId")))
+         .withColumn("usuarioId", clean_id(F.col("usuarioId")))
+         .write.mode("overwrite").parquet(decoded_path))
+        decoded = spark.read.parquet(decoded_path)
+        batch = keep_first(decoded, TICKET_KEY, ["req_dia", "req_servico", "pos"]).select(*TICKET_FIELDS)
+        batch.write.mode("overwrite").parquet(batch_path)
+        # Counts of what was written; Parquet answers them from file footers.
+        n_before, n_kept = decoded.count(), spark.read.parquet(batch_path).count()
         log.info("tickets: %d fetched, %d removed as repeats, %d kept", n_before, n_before - n_kept, n_kept)
         spark.createDataFrame([(n_before, n_before - n_kept, n_kept)],
                               "rows_before bigint, rows_removed bigint, rows_kept bigint") \
