@@ -28,6 +28,12 @@ def is_json_array(body: Column) -> Column:
     return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
 
 
+def looks_like_array(body: Column) -> Column:
+    """Cheap pre-filter: the body's first non-blank character is '['. Malformed arrays still yield
+    no rows, because ``from_json`` returns null for them; this avoids parsing a body twice."""
+    return F.coalesce(body.rlike(r"^\s*\["), F.lit(False))
+
+
 def usable_ticket_answer(status: Column, body: Column) -> Column:
     """A 200 answer whose body is a JSON array (an empty array is usable and yields no rows)."""
     return (F.coalesce(status == 200, F.lit(False))) & is_json_array(body)
@@ -57,10 +63,10 @@ def reject_reason(status: Column, body: Column) -> Column:
 def explode_records(df: DataFrame, body: str, element_schema: T.StructType, keep: list[str]) -> DataFrame:
     """One row per array element of ``body`` decoded with ``element_schema``; ``pos`` is 1-based.
 
-    Bodies that are not a JSON array of objects yield no rows. ``json_array_length`` guards
-    against a lone object, which ``from_json`` would otherwise turn into one all-null row."""
+    Bodies that are not a JSON array of objects yield no rows. The '[' guard keeps a lone object
+    out, which ``from_json`` would otherwise turn into one all-null row; each body is parsed once."""
     arr = F.from_json(F.col(body), T.ArrayType(element_schema))
-    guarded = F.when(is_json_array(F.col(body)), arr)
+    guarded = F.when(looks_like_array(F.col(body)), arr)
     exploded = df.select(*keep, F.posexplode(guarded).alias("__pos", "__rec"))
     return exploded.where(F.col("__rec").isNotNull()).select(
         *keep,
@@ -71,7 +77,7 @@ def explode_records(df: DataFrame, body: str, element_schema: T.StructType, keep
 
 def decode_ticket_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
     """Tickets of every usable answer, all 34 fields as text, ids not yet cleaned."""
-    usable = responses.where(usable_ticket_answer(F.col("http_status"), F.col("body")))
+    usable = responses.where(F.coalesce(F.col("http_status") == 200, F.lit(False)) & looks_like_array(F.col("body")))
     return explode_records(usable, "body", TICKET_TEXT_SCHEMA, keep)
 
 

@@ -25,14 +25,15 @@ STATE_COLUMNS = ["hook_id", "status", "kind", "reason", "amount_disputed", "disp
 def latest_events(hooks: DataFrame) -> DataFrame:
     """One row per dispute: ``order_id``, the latest event's fields and ``events`` (distinct hook ids).
 
-    A single aggregation: ``max_by`` over the event order is combined map-side, so a dispute with
-    many redeliveries never gathers its events in one place."""
+    A single aggregation with one shuffle by ``order_id``: ``max_by`` over the event order is
+    combined map-side, and the hook ids of a dispute (a handful of events, redeliveries repeating
+    the same id) are kept as a set, so no second shuffle by (order_id, hook_id) is needed."""
     order = F.struct(*[F.col(c) for c in EVENT_ORDER])
     latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), order)
     return (
         hooks.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(latest.alias("e"), F.count_distinct("hook_id").alias("events"))
+        .agg(latest.alias("e"), F.size(F.collect_set("hook_id")).cast("bigint").alias("events"))
         .select("order_id", *[F.col("e").getField(c).alias(c) for c in STATE_COLUMNS], "events")
     )
 

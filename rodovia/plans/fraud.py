@@ -100,7 +100,8 @@ def card_sharing_customers(spark: SparkSession, source_dir: str, min_customers:
 
 
 def max_in_24h(events: DataFrame, keys: list[str], time_col: str) -> DataFrame:
-    """Per key, the most events whose times fall in ``[t, t + 24 h)`` for ``t`` over its own times.
+    """Per key: ``events`` (its row count) and ``max_orders_24h``, the most events whose times fall
+    in ``[t, t + 24 h)`` for ``t`` over its own times.
 
     The window is split by calendar day: an event at day d only sees days d and d + 1, so each
     event is emitted once for its own day (where it is counted and probed) and once for the day
@@ -111,15 +112,15 @@ def max_in_24h(events: DataFrame, keys: list[str], time_col: str) -> DataFrame:
     prev = e.select(*keys, "us", (F.col("day") - 1).alias("day"), F.lit(0).alias("probe"))
     w = Window.partitionBy(*keys, "day").orderBy("us").rangeBetween(0, DAY_US - 1)
     counted = own.unionByName(prev).withColumn("n", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("probe") == 1).groupBy(*keys).agg(F.max("n").alias("max_orders_24h"))
+    return counted.where(F.col("probe") == 1).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("events"), F.max("n").alias("max_orders_24h"))
 
 
 def customer_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, and the most orders paid within any 24-hour span."""
     t = source(spark, source_dir, "tickets_all")
     orders = t.groupBy("cus_id", "ord_id").agg(F.min("pay_created_at").alias("paid_at"))
-    counts = orders.groupBy("cus_id").agg(F.count(F.lit(1)).alias("orders"))
-    return counts.join(max_in_24h(orders, ["cus_id"], "paid_at"), "cus_id")
+    return max_in_24h(orders, ["cus_id"], "paid_at").select("cus_id", F.col("events").alias("orders"), "max_orders_24h")
 
 
 def card_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,9 +128,9 @@ def card_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     t = source(spark, source_dir, "tickets_all").where(_card_ok())
     card = ["pay_bin", "pay_last_4"]
     orders = t.groupBy(*card, "ord_id").agg(F.min("pay_created_at").alias("paid_at"))
-    counts = t.groupBy(*card).agg(F.count_distinct("ord_id").alias("orders"),
-                                  F.count_distinct("cus_id").alias("customers"))
-    return counts.join(max_in_24h(orders, card, "paid_at"), card).select(*card, "orders", "customers", "max_orders_24h")
+    customers = t.groupBy(*card).agg(F.count_distinct("cus_id").alias("customers"))
+    return max_in_24h(orders, card, "paid_at").join(customers, card).select(
+        *card, F.col("events").alias("orders"), "customers", "max_orders_24h")
 
 
 def customer_links(tickets: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ class TicketRun:
     state_dir: str
     ticket_table: str
     policy: LookupPolicy = field(default_factory=LookupPolicy)
-    chunks: int = 4
+    chunks: int = 2
 
     def day_dir(self, run_date) -> str:
         return f"{self.state_dir}/tickets/run_date={as_date(run_date).isoformat()}"
@@ -249,8 +249,13 @@ def ingest_tickets(spark: SparkSession, run: TicketRun, seed: DataFrame | None,
     return load_tickets(spark, run, key_day, answers)
 
 
-def staged_ticket_transport(ticket_responses: DataFrame):
-    """``api_ready`` for runs that replay staged ticket answers instead of calling the API."""
+def staged_ticket_transport(ticket_responses: DataFrame, start=None, end=None):
+    """``api_ready`` for runs that replay staged ticket answers instead of calling the API. With
+    ``start`` and ``end``, only answers for those request days are read (the filter reaches the
+    Parquet scan), so a daily run does not scan the whole history of staged answers."""
+    if start is not None and end is not None:
+        ticket_responses = ticket_responses.where(
+            F.col("req_dia").between(F.lit(as_date(start)), F.lit(as_date(end))))
     return lambda part: (StagedAnswers(), staged_ticket_api(part, ticket_responses))
 
 
@@ -279,8 +284,8 @@ def ticket_ingest(spark: SparkSession, source_dir: str, run_date=None, run: Tick
     run_date = as_date(run_date) if run_date else default_run_date(spark, source_dir)
     run = run or _run(spark, "ticket_ingest")
     seed = source(spark, source_dir, "route_availability")
-    api = staged_ticket_transport(source(spark, source_dir, "ticket_responses"))
     yesterday = relative_day(run_date, -1)
+    api = staged_ticket_transport(source(spark, source_dir, "ticket_responses"), yesterday, yesterday)
     return ingest_tickets(spark, run, seed, yesterday, yesterday, api)
 
 
@@ -294,7 +299,7 @@ def ticket_backfill(spark: SparkSession, source_dir: str, start=None, end=None)
     start, end = as_date(start), as_date(end)
     run = _run(spark, "ticket_backfill")
     seed = source(spark, source_dir, "route_availability")
-    return ingest_tickets(spark, run, seed, start, end, staged_ticket_transport(responses))
+    return ingest_tickets(spark, run, seed, start, end, staged_ticket_transport(responses, start, end))
 
 
 # ---------------------------------------------------------------- availability refresh
@@ -329,7 +334,8 @@ def availability_refresh(spark: SparkSession, source_dir: str, run_date=None) ->
     run_date = as_date(run_date) if run_date else default_refresh_date(spark, source_dir)
     run = _run(spark, "availability_refresh")
     tickets = ticket_ingest(spark, source_dir, run_date, run)
-    offer_responses = source(spark, source_dir, "offer_responses")
+    day = relative_day(run_date, 1)
+    offer_responses = source(spark, source_dir, "offer_responses").where(F.col("req_dia") == F.lit(day))
     root = run.state_dir.rsplit("/", 1)[0]
     return refresh_availability(
         spark, tickets, run_date, lambda lookups: (StagedAnswers(), _offer_join(lookups, offer_responses, OFFER_REQUEST[1:])),
