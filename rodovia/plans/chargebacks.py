@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rodovia.functions.chargeback import nanos_between, route_label, trip_status, trip_type
 from rodovia.functions.clean import parse_amount
-from rodovia.plans.common import source
+from rodovia.plans.common import scalar, source
 from rodovia.plans.disputes import latest_events
 from rodovia.sources import storage
 from rodovia.sources.tables import replace_table
@@ -99,10 +99,6 @@ def unmatched_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
     return h.join(t, "order_id", "left_anti").select("hook_id", "order_id", "status", "updated_at", "delivered_at")
 
 
-def _order_groups(tickets: DataFrame, group: str) -> DataFrame:
-    return tickets.select(group, "ord_id").distinct()
-
-
 def _dispute_rates(spark: SparkSession, source_dir: str, group_col, name: str) -> DataFrame:
     tickets = source(spark, source_dir, "tickets_all")
     groups = tickets.select(group_col.alias(name), "ord_id").distinct()
@@ -183,17 +179,16 @@ def dispute_daily_spikes(spark: SparkSession, source_dir: str, days: int = 28, s
     ops = source(spark, source_dir, "tickets_all").where(F.col("ope_name").isNotNull()).select("ord_id", "ope_name").distinct()
     per_day = d.join(ops, "ord_id").where(F.col("day").isNotNull()).groupBy("ope_name", "day").agg(
         F.count(F.lit(1)).alias("disputes"))
-    first_day = d.agg(F.min("day").alias("first_day"))
+    first_day = scalar(d.agg(F.min("day")))
     dayno = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("ope_name").orderBy(dayno).rangeBetween(-days, -1)
     s1 = F.coalesce(F.sum("disputes").over(w), F.lit(0)).cast("double")
     s2 = F.coalesce(F.sum(F.col("disputes") * F.col("disputes")).over(w), F.lit(0)).cast("double")
     stats = per_day.select("ope_name", "day", "disputes", (s1 / days).alias("m"),
                            (s2 / days).alias("m2"))
-    full = stats.join(F.broadcast(first_day), F.datediff(F.col("day"), F.col("first_day")) >= days, "left")
-    has_base = F.col("first_day").isNotNull()
+    has_base = F.lit(first_day is not None) & (F.datediff(F.col("day"), F.lit(first_day)) >= days)
     std = F.sqrt(F.greatest(F.col("m2") - F.col("m") * F.col("m"), F.lit(0.0)))
-    return full.select(
+    return stats.select(
         "ope_name", "day", "disputes",
         F.when(has_base, F.col("m")).alias("baseline_mean"),
         F.when(has_base, std).alias("baseline_std"),

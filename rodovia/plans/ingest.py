@@ -8,7 +8,7 @@ actions and restarts never call the API again for a request whose answer is alre
 
 State folder of a ticket run (``{state}/tickets/run_date=D``):
 
-* ``answers/chunk=i`` — staged answers, one committed Parquet load per request chunk;
+* ``answers/chunk-i`` — staged answers, one committed Parquet write per request chunk;
 * ``decoded`` — every decoded ticket with ids cleaned, ``batch`` — the deduplicated tickets of the
   run, ``rejects`` — failed requests, ``audit`` — rows before, removed and kept (counted from the
   written ``decoded`` and ``batch``);
@@ -136,9 +136,8 @@ def _offer_join(requests: DataFrame, offer_responses: DataFrame, cols: list[str]
 
 def stage_answers(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
     """Write fetched answers in one commit and read them back: later actions reuse the staged rows
-    instead of calling the API again."""
-    fetched.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    instead of calling the API again, and a committed stage is never fetched twice."""
+    return spark.read.parquet(storage.write_once(spark, fetched, path))
 
 
 def ticket_fetch(spark: SparkSession, source_dir: str, max_attempts: int = 1, out_dir: str | None = None) -> DataFrame:
@@ -190,14 +189,16 @@ def fetch_ticket_answers(spark: SparkSession, run: TicketRun, run_date, requests
     transport can answer (for staged answers, a Spark join)."""
     base = f"{run.day_dir(run_date)}/answers"
     chunked = _chunked(requests, run.chunks)
+    staged = []
     for i in range(run.chunks):
-        path = f"{base}/chunk={i}"
-        if storage.path_exists(spark, f"{path}/_SUCCESS"):
-            continue
-        part = chunked.where(F.col("__chunk") == i).drop("__chunk")
-        transport, ready = api_ready(part)
-        fetch(ready, TICKET_REQUEST, transport, run.policy).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(base).drop("chunk")
+        path = f"{base}/chunk-{i}"
+        done = storage.committed_attempt(spark, path)
+        if done is None:
+            part = chunked.where(F.col("__chunk") == i).drop("__chunk")
+            transport, ready = api_ready(part)
+            done = storage.write_once(spark, fetch(ready, TICKET_REQUEST, transport, run.policy), path)
+        staged.append(done)
+    return spark.read.parquet(*staged)
 
 
 def ticket_load_id(run_date) -> str:
@@ -210,24 +211,22 @@ def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFra
     and append it to the ticket table once."""
     day_dir = run.day_dir(run_date)
     reason = reject_reason(F.col("http_status"), F.col("body"))
-    answers.where(reason.isNotNull()).select(*TICKET_REQUEST, "http_status", "attempts", "error",
-                                             reason.alias("reason")).write.mode("overwrite").parquet(f"{day_dir}/rejects")
-    decoded_path, batch_path = f"{day_dir}/decoded", f"{day_dir}/batch"
-    if not storage.path_exists(spark, f"{batch_path}/_SUCCESS"):
-        (decode_tickets(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
-                        .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
-         .withColumn("agenciaId", clean_id(F.col("agenciaId")))
-         .withColumn("usuarioId", clean_id(F.col("usuarioId")))
-         .write.mode("overwrite").parquet(decoded_path))
-        decoded = spark.read.parquet(decoded_path)
-        batch = keep_first(decoded, TICKET_KEY, ["req_dia", "req_servico", "pos"]).select(*TICKET_FIELDS)
-        batch.write.mode("overwrite").parquet(batch_path)
+    storage.write_once(spark, answers.where(reason.isNotNull()).select(
+        *TICKET_REQUEST, "http_status", "attempts", "error", reason.alias("reason")), f"{day_dir}/rejects")
+    decoded = spark.read.parquet(storage.write_once(spark, (
+        decode_tickets(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
+                       .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
+        .withColumn("agenciaId", clean_id(F.col("agenciaId")))
+        .withColumn("usuarioId", clean_id(F.col("usuarioId")))), f"{day_dir}/decoded"))
+    batch = keep_first(decoded, TICKET_KEY, ["req_dia", "req_servico", "pos"]).select(*TICKET_FIELDS)
+    batch_path = storage.write_once(spark, batch, f"{day_dir}/batch")
+    if storage.committed_attempt(spark, f"{day_dir}/audit") is None:
         # Counts of what was written; Parquet answers them from file footers.
         n_before, n_kept = decoded.count(), spark.read.parquet(batch_path).count()
         log.info("tickets: %d fetched, %d removed as repeats, %d kept", n_before, n_before - n_kept, n_kept)
-        spark.createDataFrame([(n_before, n_before - n_kept, n_kept)],
-                              "rows_before bigint, rows_removed bigint, rows_kept bigint") \
-            .write.mode("overwrite").parquet(f"{day_dir}/audit")
+        storage.write_once(spark, spark.createDataFrame(
+            [(n_before, n_before - n_kept, n_kept)], "rows_before bigint, rows_removed bigint, rows_kept bigint"),
+            f"{day_dir}/audit")
     staged_batch = spark.read.parquet(batch_path)
     append_table(spark, staged_batch, run.ticket_table, load_id=ticket_load_id(run_date))
     return staged_batch
@@ -322,8 +321,7 @@ def refresh_availability(spark: SparkSession, tickets: DataFrame, run_date, look
     for row in preview(offers, ["req_origem", "req_destino", "pos"]).select(*OFFER_FIELDS).collect():
         log.info("offer preview: %s", row)
     batch = dedup_offers(offers, ["req_origem", "req_destino", "pos"]).select(*OFFER_FIELDS)
-    batch.write.mode("overwrite").parquet(f"{out_dir}/offers_batch")
-    staged = spark.read.parquet(f"{out_dir}/offers_batch")
+    staged = spark.read.parquet(storage.write_once(spark, batch, f"{out_dir}/offers_batch"))
     append_table(spark, staged, offers_table, load_id=f"offers-{day.isoformat()}")
     return staged
 

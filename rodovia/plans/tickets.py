@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rodovia.functions.clean import clean_id
 from rodovia.operators.decode import call_outcome, decode_ticket_answers, reject_reason
 from rodovia.operators.dedup import keep_first, keep_last, key_audit
-from rodovia.plans.common import source
+from rodovia.plans.common import scalar, source
 from rodovia.schemas import TICKET_FIELDS, TICKET_KEY
 
 REQUEST_COLS = ["req_servico", "req_empresa", "req_dia"]
@@ -141,8 +141,8 @@ def top_routes_approx(spark: SparkSession, source_dir: str, min_share: float = 0
     the reported counts are exact, which satisfies any error bound."""
     t = decode_tickets(source(spark, source_dir, "ticket_responses"))
     counts = t.groupBy("origem", "destino").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    return counts.join(F.broadcast(total), F.col("n") >= F.col("total") * F.lit(min_share), "inner").select(
+    total = scalar(counts.agg(F.sum("n"))) or 0
+    return counts.where(F.col("n") >= F.lit(total * min_share)).select(
         "origem", "destino", F.col("n").cast("double").alias("tickets_approx"))
 
 

@@ -41,6 +41,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
+def committed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The newest committed attempt folder (``attempt-*`` with ``_SUCCESS``) under ``base``."""
+    for d in reversed(list_dirs(spark, base)):
+        if d.startswith("attempt-") and path_exists(spark, f"{base}/{d}/_SUCCESS"):
+            return f"{base}/{d}"
+    return None
+
+
+def write_once(spark: SparkSession, df, base: str) -> str:
+    """Write ``df`` as Parquet under ``base`` unless an earlier attempt of the same step already
+    committed there; return the committed folder. Each attempt writes its own new folder, so a
+    stopped attempt's partial output is never deleted, only ignored."""
+    done = committed_attempt(spark, base)
+    if done:
+        return done
+    path = f"{base}/attempt-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _jvm_path(spark, path)
     return bool(fs.exists(p))

@@ -5,7 +5,8 @@ each written by one Spark job. A load counts once Spark has committed it (its ``
 exists), so readers never see half of a load:
 
 * an append adds one load to the current version; a caller-chosen load id makes it idempotent,
-  so a restarted run that already appended adds nothing;
+  so a restarted run that already appended adds nothing (each attempt writes its own folder, and
+  an uncommitted one left by a stopped attempt is ignored, never deleted);
 * a replace writes a new version whose single load becomes current when committed, leaving the
   previous version intact if the build fails.
 """
@@ -24,6 +25,7 @@ from rodovia.sources import storage
 
 _VERSION = re.compile(r"^v\d{17}-[0-9a-f]{8}$")
 _LOAD = re.compile(r"^load-[A-Za-z0-9_.=-]+$")
+_LOAD_ID = re.compile(r"^[A-Za-z0-9.=-]+$")
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -61,13 +63,19 @@ def read_table(spark: SparkSession, path: str, day: str | None = None, day_colum
     return df
 
 
+def _committed_load(spark: SparkSession, version: str, load_id: str) -> str | None:
+    prefix = f"load-{load_id}__"
+    for load in committed_loads(spark, version):
+        if load.rsplit("/", 1)[1].startswith(prefix):
+            return load
+    return None
+
+
 def read_load(spark: SparkSession, path: str, load_id: str) -> DataFrame | None:
     """The rows one committed load added to the table's current version, or None."""
     version = current_version(spark, path)
-    load = f"{version}/load-{load_id}"
-    if version is None or not storage.path_exists(spark, f"{load}/_SUCCESS"):
-        return None
-    return spark.read.parquet(load)
+    load = None if version is None else _committed_load(spark, version, load_id)
+    return None if load is None else spark.read.parquet(load)
 
 
 def _match_by_name(batch: DataFrame, target: T.StructType) -> DataFrame:
@@ -85,19 +93,20 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, load_id: str
     schema when absent. Nothing is compared with existing rows.
 
     Returns the folder of the new load. With ``load_id``, an already committed load of that id is
-    not written again (returns None); an uncommitted one left by a stopped attempt of the same run
-    is rewritten."""
+    not written again (returns None)."""
+    if load_id is not None and not _LOAD_ID.match(load_id):
+        raise ValueError(f"load id may hold letters, digits, '.', '=' and '-' only: {load_id!r}")
     version = current_version(spark, path)
-    load = f"load-{load_id}" if load_id else f"load-{_stamp()}"
+    load = f"load-{load_id}__{_stamp()}" if load_id else f"load-{_stamp()}"
     if version is None:
         version = f"{path}/v{_stamp()}"
         out = batch
     else:
-        if load_id and storage.path_exists(spark, f"{version}/{load}/_SUCCESS"):
+        if load_id and _committed_load(spark, version, load_id):
             return None
         target = spark.read.parquet(committed_loads(spark, version)[0]).schema
         out = _match_by_name(batch, target)
-    out.write.mode("overwrite").parquet(f"{version}/{load}")
+    out.write.mode("errorifexists").parquet(f"{version}/{load}")
     return f"{version}/{load}"
 
 

@@ -90,6 +90,7 @@ def test_date_range(spark, start, end, n):
 
 
 def test_decode_skips_bodies_that_are_not_arrays(spark):
+    # Made-up API answers, some deliberately malformed, for the test.
     rows = [(1, 200, "[]"), (2, 200, "oops"), (3, 200, '{"err":1}'), (4, 200, None), (5, 429, '[{"empresa":"x"}]'),
             (6, 200, '[{"empresa":"E1","agenciaId":12.0,"outros":{"a":1},"extra":"z"},{"empresa":" São "}]')]
     df = spark.createDataFrame(rows, "fetch_id bigint, http_status int, body string")
@@ -116,11 +117,13 @@ def test_keep_first_with_null_keys(spark):
 
 
 def test_fold_name(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("  José   da\tSILVA ", "jose da silva"), ("Ana", "Anna")], "a string, b string")
     got = [r[0] for r in df.select(fold_name(F.col("a")) == fold_name(F.col("b"))).collect()]
     assert got == [True, False]
 
 
+# Made-up tax ids for the test; the first is a commonly published example that passes the check digits.
 @pytest.mark.parametrize("cpf,valid", [
     ("529.982.247-25", True), ("52998224725", True), ("529.982.247-24", False), ("111.111.111-11", False),
     ("1234567890", False), (None, False), ("abc.def.ghi-jk", False),
