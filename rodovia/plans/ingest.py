@@ -379,16 +379,10 @@ SELECT servico, CAST(empresaid AS VARCHAR) AS empresa, CAST(d AS DATE) AS dia,
 FROM s, b, LATERAL unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS t(d)
 """
 
-_CLEAN_ID = ("CASE WHEN {c} IS NULL OR {c} LIKE '%inf%' OR {c} LIKE '%NaN%' OR {c} LIKE '%nan%' THEN 0 "
-             "WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN CAST(trim({c}) AS BIGINT) "
-             "ELSE CAST(trunc(CAST(trim({c}) AS DOUBLE)) AS BIGINT) END")
-
-
 def _ingest_sql(first_day: str, last_day: str) -> str:
+    from rodovia.plans.tickets import _CLEAN_FIELDS_SQL as cols
     from rodovia.plans.tickets import _DECODED_SQL
 
-    cols = ", ".join(_CLEAN_ID.format(c=f'"{f}"') + f' AS "{f}"' if f in ("agenciaId", "usuarioId") else f'"{f}"'
-                     for f in TICKET_FIELDS)
     key = ", ".join(f'"{k}"' for k in TICKET_KEY)
     decoded = _DECODED_SQL.replace("FROM ticket_responses r", "FROM ans r")
     return f"""
@@ -409,3 +403,27 @@ SELECT {cols} FROM (
 
 TICKET_INGEST_SQL = _ingest_sql("max(req_dia)", "max(req_dia)")
 TICKET_BACKFILL_SQL = _ingest_sql("min(req_dia)", "max(req_dia)")
+
+
+def _availability_refresh_sql() -> str:
+    from rodovia.plans.offers import DECODED_OFFERS_SQL, _Q
+
+    run_day = ("(SELECT max(d) FROM (SELECT req_dia + 1 AS d FROM ticket_responses "
+               "INTERSECT SELECT req_dia - 1 AS d FROM offer_responses))")
+    tickets = _ingest_sql(f"{run_day} - 1", f"{run_day} - 1")
+    decoded = DECODED_OFFERS_SQL.replace("FROM offer_responses r", "FROM ans r")
+    return f"""
+WITH kept AS ({tickets}),
+routes AS (SELECT DISTINCT origem, destino FROM kept),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY req_origem, req_destino, req_dia
+           ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM offer_responses) WHERE rn = 1),
+ans AS (SELECT l.* FROM routes r JOIN latest l ON l.req_origem = r.origem AND l.req_destino = r.destino
+        AND l.req_dia = {run_day} + 1),
+o AS {decoded}
+SELECT {_Q(OFFER_FIELDS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_Q(OFFER_KEY)} ORDER BY req_origem, req_destino, pos) AS k FROM o)
+WHERE k = 1
+"""
+
+
+AVAILABILITY_REFRESH_SQL = _availability_refresh_sql()

@@ -224,3 +224,25 @@ SELECT origem, destino, COUNT(*) AS tickets,
        CAST(COUNT(DISTINCT "documentoPassageiro") AS DOUBLE) AS passengers_approx
 FROM {_DECODED_SQL} d GROUP BY origem, destino
 """
+
+# Agency/user id cleaning in DuckDB: markers and nulls give 0, integer text exact, other numbers truncated.
+CLEAN_ID_SQL = ("CASE WHEN {c} IS NULL OR {c} LIKE '%inf%' OR {c} LIKE '%NaN%' OR {c} LIKE '%nan%' THEN 0 "
+                "WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN CAST(trim({c}) AS BIGINT) "
+                "ELSE CAST(trunc(CAST(trim({c}) AS DOUBLE)) AS BIGINT) END")
+
+_CLEAN_FIELDS_SQL = ", ".join(
+    CLEAN_ID_SQL.format(c=f'"{f}"') + f' AS "{f}"' if f in ("agenciaId", "usuarioId") else f'"{f}"'
+    for f in TICKET_FIELDS)
+
+TICKET_ID_CLEANING_SQL = f"""
+SELECT fetch_id, CAST(pos AS BIGINT) AS pos, "agenciaId" AS agencia_text, "usuarioId" AS usuario_text,
+       {CLEAN_ID_SQL.format(c='"agenciaId"')} AS "agenciaId", {CLEAN_ID_SQL.format(c='"usuarioId"')} AS "usuarioId"
+FROM {_DECODED_SQL} d
+"""
+
+TICKET_DEDUP_SQL = f"""
+SELECT fetch_id, CAST(pos AS BIGINT) AS pos, {_CLEAN_FIELDS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL}
+                               ORDER BY req_dia, req_servico, fetched_at, fetch_id, pos) AS rn
+  FROM {_DECODED_SQL} d) WHERE rn = 1
+"""

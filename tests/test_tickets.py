@@ -6,6 +6,8 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (tk.ticket_decode, tk.TICKET_DECODE_SQL),
+    (tk.ticket_id_cleaning, tk.TICKET_ID_CLEANING_SQL),
+    (tk.ticket_dedup, tk.TICKET_DEDUP_SQL),
     (tk.distinct_routes, tk.DISTINCT_ROUTES_SQL),
     (tk.ticket_rejects, tk.TICKET_REJECTS_SQL),
     (tk.api_error_rates, tk.API_ERROR_RATES_SQL),
