@@ -89,15 +89,18 @@ def late_dispute_hooks(spark: SparkSession, source_dir: str, max_delay_us: int =
     same dispute was already delivered (out of order).
 
     Out of order is a range window per dispute: the earliest delivery among events with a strictly
-    greater ``updated_at``; no pairs of events are formed."""
+    greater ``updated_at``; no pairs of events are formed. Events without an order id cannot be
+    out of order and stay out of the window, so they never pile up in one partition."""
     h = source(spark, source_dir, "dispute_hooks")
     w = (Window.partitionBy("order_id").orderBy(_micros(F.col("updated_at")))
          .rangeBetween(1, Window.unboundedFollowing))
     newer_first_delivery = F.min("delivered_at").over(w)
-    out_of_order = F.col("order_id").isNotNull() & F.coalesce(newer_first_delivery < F.col("delivered_at"), F.lit(False))
     delay = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("delivered_at"))
-    flagged = h.select("hook_id", "order_id", "updated_at", "delivered_at",
-                       delay.alias("delay_us"), out_of_order.alias("out_of_order"))
+    cols = ["hook_id", "order_id", "updated_at", "delivered_at", delay.alias("delay_us")]
+    keyed = h.where(F.col("order_id").isNotNull()).select(
+        *cols, F.coalesce(newer_first_delivery < F.col("delivered_at"), F.lit(False)).alias("out_of_order"))
+    unkeyed = h.where(F.col("order_id").isNull()).select(*cols, F.lit(False).alias("out_of_order"))
+    flagged = keyed.unionByName(unkeyed)
     return flagged.where((F.col("delay_us") > F.lit(max_delay_us)) | F.col("out_of_order"))
 
 

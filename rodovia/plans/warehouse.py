@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.functions.clean import DECIMAL_TEXT
-from rodovia.operators.dedup import keep_first
 from rodovia.plans.common import scalar, source
 from rodovia.schemas import TICKET_KEY, lower_names
 from rodovia.sources import storage
@@ -22,20 +21,22 @@ STORED_TICKET_KEY = lower_names(TICKET_KEY)
 
 
 def _service_order():
-    """A service is queried under the company of its first stored offer by run day, then company id."""
-    return [F.col("datacorrida").asc_nulls_last(), F.col("empresaid").asc_nulls_last()]
+    """A service is queried under the company of its first stored offer by run day, then company
+    id, nulls last; as a struct whose ordering puts non-null values first."""
+    return F.struct(F.col("datacorrida").isNull(), F.col("datacorrida"),
+                    F.col("empresaid").isNull(), F.col("empresaid"))
 
 
 def services_from(offers: DataFrame | None, spark: SparkSession | None = None) -> DataFrame:
     """One row per stored service number (exact text) with the company id to query it under.
 
     ``offers`` may be None when the table does not exist: the result is then empty, and a
-    warning says so."""
+    warning says so. One ``min_by`` aggregation combined map-side, so a service holding a large
+    share of the stored offers is reduced in every task before the shuffle."""
     if offers is None:
         log.warning("stored offers table is absent: no known services")
         return spark.createDataFrame([], "servico string, empresaid bigint")
-    return keep_first(offers.select("servico", "empresaid", "datacorrida"), ["servico"], _service_order()).select(
-        "servico", "empresaid")
+    return offers.groupBy("servico").agg(F.min_by("empresaid", _service_order()).alias("empresaid"))
 
 
 def known_services(spark: SparkSession, source_dir: str) -> DataFrame:

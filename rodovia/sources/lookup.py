@@ -14,7 +14,6 @@ transport failure. Credentials live in the transport, never in request columns o
 
 from __future__ import annotations
 
-import json
 import time
 from dataclasses import dataclass
 from typing import Callable
@@ -130,10 +129,36 @@ def _call_with_policy(transport, session, request: dict, policy: LookupPolicy, s
     return status, attempts, error, body
 
 
+def replay_staged(ready: DataFrame, request_cols: list[str], policy: LookupPolicy) -> DataFrame:
+    """``StagedAnswers`` computed in the JVM: a staged answer is the same on every attempt, so the
+    outcome of the attempt loop is known without calling anything (1 attempt after a 200, else
+    ``max_attempts``; the body only for a 200; the error text after a transport error; an error
+    fails the job when ``on_error="raise"``). No Python worker, no concurrency cap: replaying
+    years of staged answers runs at full cluster parallelism."""
+    found = F.coalesce(F.col(StagedAnswers.found_col), F.lit(False))
+    status = F.when(found, F.col(StagedAnswers.status_col)).otherwise(F.lit(200))
+    body = F.when(found, F.col(StagedAnswers.body_col)).otherwise(F.lit("[]"))
+    error = F.when(status.isNull(), F.coalesce(F.col(StagedAnswers.error_col), F.lit("no answer")))
+    if policy.on_error == "raise":
+        error = F.when(status.isNull(), F.raise_error(F.concat(F.lit("lookup failed: "), error)).cast("string"))
+    ok = F.coalesce(status == 200, F.lit(False))
+    return ready.select(
+        *request_cols,
+        status.cast("int").alias("http_status"),
+        F.when(ok, F.lit(1)).otherwise(F.lit(policy.max_attempts)).cast("int").alias("attempts"),
+        error.alias("error"),
+        F.when(ok, body).alias("body"),
+    )
+
+
 def fetch(requests: DataFrame, request_cols: list[str], transport, policy: LookupPolicy = LookupPolicy(),
           sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One output row per request row: the request columns plus ``http_status``, ``attempts``,
-    ``error`` and ``body``. Lazy: stage the result (see ``stage``) before any second action."""
+    ``error`` and ``body``. Lazy: stage the result before any second action.
+    Staged answers are replayed in the JVM (``replay_staged``); any other transport is called
+    from executor Python workers."""
+    if isinstance(transport, StagedAnswers):
+        return replay_staged(requests, request_cols, policy)
     out_schema = T.StructType([requests.schema[c] for c in request_cols] + _RESULT_FIELDS)
     names = list(request_cols)
 
@@ -175,10 +200,3 @@ def request_body(fields: dict) -> F.Column:
     """All-text JSON request body; null values are written as JSON null."""
     return F.to_json(F.struct(*[c.cast("string").alias(k) for k, c in fields.items()]),
                      {"ignoreNullFields": "false"})
-
-
-def encode_request(servico, data, empresa) -> str:
-    """The same body built in Python, for a single request."""
-    return json.dumps({"servico": None if servico is None else str(servico),
-                       "data": None if data is None else str(data),
-                       "empresa": None if empresa is None else str(empresa)})
