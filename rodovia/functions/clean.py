@@ -69,5 +69,6 @@ def parse_amount(c: Column) -> Column:
 
 
 def cast_amount(c: Column) -> Column:
-    """Monetary text to double as the database cast does: spaces ignored; bad text fails the job."""
-    return F.trim(c).cast("double")
+    """Monetary text to double (8-byte, never 4-byte float), spaces ignored; text that is not a
+    number gives null instead of failing a whole table rebuild."""
+    return F.trim(c).try_cast("double")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.functions.chargeback import nanos_between, route_label, trip_status, trip_type
-from rodovia.functions.clean import parse_amount
+from rodovia.functions.clean import cast_amount, parse_amount
+from rodovia.operators.dedup import distinct_rows
 from rodovia.plans.common import scalar, source
 from rodovia.plans.disputes import latest_events
 from rodovia.sources import storage
@@ -61,7 +62,7 @@ def build_chargeback_mart(tickets: DataFrame, hooks: DataFrame) -> DataFrame:
                      "received_date", "reply_by_date", "updated_at")
     j = ticket_dispute_join(tickets, h)
     derived = {
-        "valor_do_cbk": F.trim(F.col("amount_disputed")).try_cast("double"),
+        "valor_do_cbk": cast_amount(F.col("amount_disputed")),
         "idade_titular": nanos_between(F.col("cus_birthdate"), F.col("pay_created_at")),
         "rota": route_label(F.col("ori_name"), F.col("des_name")),
         "tipo_de_viagem": trip_type(F.col("ori_state"), F.col("des_state")),
@@ -71,7 +72,7 @@ def build_chargeback_mart(tickets: DataFrame, hooks: DataFrame) -> DataFrame:
         "status_da_viagem": trip_status(F.col("res_departure_at"), F.col("received_date")),
     }
     cols = [derived[c].alias(c) if c in derived else F.col(MART_COPIES[c]).alias(c) for c in MART_COLUMNS]
-    return j.select(*cols).distinct()
+    return distinct_rows(j.select(*cols))
 
 
 def chargeback_mart(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
