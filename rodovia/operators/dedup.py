@@ -36,14 +36,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def dedup_audit(spark, rows_before: int, rows_kept: int) -> DataFrame:
-    """Audit row: rows before deduplication, removed as repeats, and kept."""
-    return spark.createDataFrame(
-        [(int(rows_before), int(rows_before) - int(rows_kept), int(rows_kept))],
-        "rows_before bigint, rows_removed bigint, rows_kept bigint",
-    )
-
-
 def key_audit(df: DataFrame, keys: list[str]) -> DataFrame:
     """Audit computed by Spark in one aggregation: count per key, then total rows and keys."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

@@ -18,7 +18,6 @@ State folder of a ticket run (``{state}/tickets/run_date=D``):
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
@@ -37,7 +36,7 @@ from rodovia.plans.warehouse import services_from
 from rodovia.schemas import OFFER_FIELDS, OFFER_KEY, TICKET_FIELDS, TICKET_KEY, lower_names
 from rodovia.sources import storage
 from rodovia.sources.lookup import LookupPolicy, StagedAnswers, fetch, request_body
-from rodovia.sources.tables import append_table, read_table, replace_table
+from rodovia.sources.tables import append_table
 
 log = logging.getLogger(__name__)
 
