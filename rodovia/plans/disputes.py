@@ -2,7 +2,9 @@
 
 Each non-null ``order_id`` is one dispute. Events arrive out of order and may be redelivered, so
 the current state is the event with the greatest ``updated_at``, then ``delivered_at``, then
-``hook_id``; delivery order never matters.
+``hook_id``; delivery order never matters. Copies that tie on all three but differ elsewhere (a
+redelivery missing its receipt date, say) are ordered by their remaining fields, non-null values
+first, so the choice is the same on every run.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from rodovia.sources import storage
 from rodovia.sources.tables import replace_table
 
 EVENT_ORDER = ["updated_at", "delivered_at", "hook_id"]
+# Tie-breakers after the event order; struct ordering puts nulls lowest, so non-null values win.
+TIE_BREAK = ["status", "kind", "reason", "amount_disputed", "dispute_created_at", "received_date", "reply_by_date"]
 STATE_COLUMNS = ["hook_id", "status", "kind", "reason", "amount_disputed", "dispute_created_at",
                  "received_date", "reply_by_date", "updated_at", "delivered_at"]
 
@@ -28,7 +32,7 @@ def latest_events(hooks: DataFrame) -> DataFrame:
     A single aggregation with one shuffle by ``order_id``: ``max_by`` over the event order is
     combined map-side, and the hook ids of a dispute (a handful of events, redeliveries repeating
     the same id) are kept as a set, so no second shuffle by (order_id, hook_id) is needed."""
-    order = F.struct(*[F.col(c) for c in EVENT_ORDER])
+    order = F.struct(*[F.col(c) for c in EVENT_ORDER + TIE_BREAK])
     latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), order)
     return (
         hooks.where(F.col("order_id").isNotNull())
@@ -150,7 +154,8 @@ def dispute_hooks_validation(spark: SparkSession, source_dir: str, out_dir: str
 
 LATEST_EVENTS_SQL = """
 (SELECT * FROM (
-   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, delivered_at DESC, hook_id DESC) AS rn,
+   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, delivered_at DESC, hook_id DESC,
+    status DESC NULLS LAST, kind DESC NULLS LAST, reason DESC NULLS LAST, amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) AS rn,
           COUNT(DISTINCT hook_id) OVER (PARTITION BY order_id) AS events
    FROM dispute_hooks WHERE order_id IS NOT NULL) WHERE rn = 1)
 """

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rodovia.functions.clean import parse_amount
+from rodovia.plans.disputes import EVENT_ORDER, TIE_BREAK
 from rodovia.schemas import DISPUTE_HOOK_SCHEMA
 from rodovia.sources.tables import read_table, replace_table
 
@@ -25,7 +26,7 @@ STATE_FIELDS = ["hook_id", "status", "kind", "reason", "amount_disputed", "recei
 
 def dispute_state_updates(events: DataFrame) -> DataFrame:
     """Streaming (or batch) aggregation: latest event and distinct hook ids per dispute."""
-    order = F.struct("updated_at", "delivered_at", "hook_id")
+    order = F.struct(*EVENT_ORDER, *TIE_BREAK)
     return (events.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max_by(F.struct(*STATE_FIELDS), order).alias("e"),
         F.collect_set("hook_id").alias("hooks"))

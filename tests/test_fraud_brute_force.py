@@ -101,7 +101,8 @@ def test_cpf_validation_against_python(spark, sf_dir):
 def test_daily_spikes_against_python(spark, sf_dir):
     latest = rows(sf_dir, """
       SELECT order_id, CAST(dispute_created_at AS DATE) FROM (SELECT *, row_number() OVER (PARTITION BY order_id
-        ORDER BY updated_at DESC, delivered_at DESC, hook_id DESC) rn FROM dispute_hooks WHERE order_id IS NOT NULL)
+        ORDER BY updated_at DESC, delivered_at DESC, hook_id DESC,
+    status DESC NULLS LAST, kind DESC NULLS LAST, reason DESC NULLS LAST, amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) rn FROM dispute_hooks WHERE order_id IS NOT NULL)
       WHERE rn = 1""")
     ops = collections.defaultdict(set)
     for o, name in rows(sf_dir, "SELECT DISTINCT ord_id, ope_name FROM tickets_all WHERE ope_name IS NOT NULL"):
