@@ -6,11 +6,19 @@ import math
 import unicodedata
 
 import duckdb
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from rodovia.plans import chargebacks as cb
 from rodovia.plans import fraud as fr
 from rodovia.plans.risk import chargeback_risk_model
+from tests.conftest import data_dir
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request):
+    """The regular tables and a small copy with nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)
 
 
 def rows(sf_dir, sql):
@@ -132,6 +140,8 @@ def test_daily_spikes_against_python(spark, sf_dir):
 
 
 def test_risk_model_beats_quality_bar_on_held_out_rows(spark, sf_dir):
+    if sf_dir.endswith("odd"):
+        pytest.skip("the quality bar is stated for the regular tables")
     scored = chargeback_risk_model(spark, sf_dir)
     test = scored.where("split = 'test'")
     assert test.count() > 0
