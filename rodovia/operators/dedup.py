@@ -47,3 +47,25 @@ def key_audit(df: DataFrame, keys: list[str]) -> DataFrame:
         (F.col("rows_before") - F.col("rows_kept")).alias("rows_removed"),
         "rows_kept",
     )
+
+
+def dedup_with_audit(spark, rows: DataFrame, keys: list[str], order: list[Column | str], out_dir: str,
+                     columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage ``rows`` and their first row per key under ``out_dir`` and count both from what was
+    written: the audit is exactly the pass that wrote the kept rows (Parquet answers the counts
+    from file footers). Each step commits once; a rerun of the same ``out_dir`` reuses committed
+    steps. Returns (kept rows, one-row audit)."""
+    from rodovia.sources import storage
+
+    staged = spark.read.parquet(storage.write_once(spark, rows, f"{out_dir}/rows"))
+    kept = keep_first(staged, keys, order)
+    if columns is not None:
+        kept = kept.select(*columns)
+    kept = spark.read.parquet(storage.write_once(spark, kept, f"{out_dir}/kept"))
+    audit_dir = storage.committed_attempt(spark, f"{out_dir}/audit")
+    if audit_dir is None:
+        before, after = staged.count(), kept.count()
+        audit_dir = storage.write_once(spark, spark.createDataFrame(
+            [(before, before - after, after)], "rows_before bigint, rows_removed bigint, rows_kept bigint"),
+            f"{out_dir}/audit")
+    return kept, spark.read.parquet(audit_dir)

@@ -9,9 +9,9 @@ actions and restarts never call the API again for a request whose answer is alre
 State folder of a ticket run (``{state}/tickets/run_date=D``):
 
 * ``answers/chunk-i`` — staged answers, one committed Parquet write per request chunk;
-* ``decoded`` — every decoded ticket with ids cleaned, ``batch`` — the deduplicated tickets of the
-  run, ``rejects`` — failed requests, ``audit`` — rows before, removed and kept (counted from the
-  written ``decoded`` and ``batch``);
+* ``dedup/rows`` — every decoded ticket with ids cleaned, ``dedup/kept`` — the deduplicated
+  tickets of the run, ``dedup/audit`` — rows before, removed and kept (counted from those two
+  writes), ``rejects`` — failed requests;
 * the run's append to the ticket table uses the load id ``tickets-D``, so a restarted run that
   already appended adds nothing.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rodovia.functions.clean import clean_id
 from rodovia.functions.dates import as_date, day_sequence, relative_day
 from rodovia.operators.decode import reject_reason
-from rodovia.operators.dedup import keep_first, keep_last
+from rodovia.operators.dedup import dedup_with_audit, keep_last
 from rodovia.operators.shape import preview, rename_lower
 from rodovia.plans.common import scalar, source
 from rodovia.plans.offers import decode_offers, dedup_offers
@@ -212,21 +212,14 @@ def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFra
     reason = reject_reason(F.col("http_status"), F.col("body"))
     storage.write_once(spark, answers.where(reason.isNotNull()).select(
         *TICKET_REQUEST, "http_status", "attempts", "error", reason.alias("reason")), f"{day_dir}/rejects")
-    decoded = spark.read.parquet(storage.write_once(spark, (
-        decode_tickets(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
-                       .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
-        .withColumn("agenciaId", clean_id(F.col("agenciaId")))
-        .withColumn("usuarioId", clean_id(F.col("usuarioId")))), f"{day_dir}/decoded"))
-    batch = keep_first(decoded, TICKET_KEY, ["req_dia", "req_servico", "pos"]).select(*TICKET_FIELDS)
-    batch_path = storage.write_once(spark, batch, f"{day_dir}/batch")
-    if storage.committed_attempt(spark, f"{day_dir}/audit") is None:
-        # Counts of what was written; Parquet answers them from file footers.
-        n_before, n_kept = decoded.count(), spark.read.parquet(batch_path).count()
-        log.info("tickets: %d fetched, %d removed as repeats, %d kept", n_before, n_before - n_kept, n_kept)
-        storage.write_once(spark, spark.createDataFrame(
-            [(n_before, n_before - n_kept, n_kept)], "rows_before bigint, rows_removed bigint, rows_kept bigint"),
-            f"{day_dir}/audit")
-    staged_batch = spark.read.parquet(batch_path)
+    decoded = (decode_tickets(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
+                              .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
+               .withColumn("agenciaId", clean_id(F.col("agenciaId")))
+               .withColumn("usuarioId", clean_id(F.col("usuarioId"))))
+    staged_batch, audit = dedup_with_audit(spark, decoded, TICKET_KEY, ["req_dia", "req_servico", "pos"],
+                                           f"{day_dir}/dedup", TICKET_FIELDS)
+    a = audit.first()
+    log.info("tickets: %d fetched, %d removed as repeats, %d kept", a.rows_before, a.rows_removed, a.rows_kept)
     append_table(spark, staged_batch, run.ticket_table, load_id=ticket_load_id(run_date))
     return staged_batch
 

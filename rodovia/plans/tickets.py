@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rodovia.functions.clean import clean_id
 from rodovia.operators.decode import call_outcome, decode_ticket_answers, reject_reason
-from rodovia.operators.dedup import keep_first, keep_last, key_audit
+from rodovia.operators.dedup import dedup_with_audit, keep_first, keep_last
 from rodovia.plans.common import scalar, source
+from rodovia.sources import storage
 from rodovia.schemas import TICKET_FIELDS, TICKET_KEY
 
 REQUEST_COLS = ["req_servico", "req_empresa", "req_dia"]
@@ -70,12 +71,13 @@ def ticket_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedup_tickets(t).select("fetch_id", "pos", *TICKET_FIELDS)
 
 
-def ticket_dedup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows before deduplication, removed as repeats and kept, over all staged answers.
-
-    Counted by Spark in one aggregation per key (map-side combined), so no row reaches the driver."""
-    t = decode_tickets(source(spark, source_dir, "ticket_responses"))
-    return key_audit(t, TICKET_KEY)
+def ticket_dedup_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows before deduplication, removed as repeats and kept, over all staged answers, counted
+    from the same staged pass that writes the kept rows."""
+    t = clean_ticket_ids(decode_tickets(source(spark, source_dir, "ticket_responses")))
+    out_dir = out_dir or storage.new_run_dir(spark, "ticket_dedup_audit")
+    _, audit = dedup_with_audit(spark, t, TICKET_KEY, TICKET_ORDER, out_dir, ["fetch_id", "pos", *TICKET_FIELDS])
+    return audit
 
 
 def ticket_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
