@@ -3,10 +3,13 @@
 A streaming aggregation per ``order_id`` keeps, in Spark's state store, the latest event (by
 ``updated_at``, ``delivered_at``, ``hook_id``) and the set of hook ids seen, so a late event older
 than the stored state changes nothing but the count, a redelivery is counted once, and no event is
-dropped for lateness. Each micro-batch emits only the disputes it changed (update mode), and they
-are upserted into the state table as a new version of it. The checkpoint holds the state and the
-progress, so a restart neither loses nor double-counts events; replaying a batch upserts the same
-rows again, which changes nothing.
+dropped for lateness. Each micro-batch emits only the disputes it changed (update mode), each as
+its complete current state, and appends them to a changelog table as one load named after the
+batch id: the write per batch is proportional to the changes, not to the table, and a replayed
+batch finds its load committed and skips it. The current state is the newest changelog row of each
+dispute (``current_state``); ``compact_state`` rewrites the changelog to one row per dispute.
+The checkpoint holds the state and the progress, so a restart neither loses nor double-counts
+events.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rodovia.functions.clean import parse_amount
 from rodovia.plans.disputes import EVENT_ORDER, TIE_BREAK
 from rodovia.schemas import DISPUTE_HOOK_SCHEMA
-from rodovia.sources.tables import read_table, replace_table
+from rodovia.operators.dedup import keep_last
+from rodovia.sources.tables import append_table, read_table, replace_table
 
 STATE_FIELDS = ["hook_id", "status", "kind", "reason", "amount_disputed", "received_date",
                 "reply_by_date", "updated_at"]
@@ -40,20 +44,34 @@ def as_state_rows(updates: DataFrame) -> DataFrame:
                           "received_date", "reply_by_date", "updated_at", "events")
 
 
-def start_dispute_stream(spark: SparkSession, events_dir: str, table_path: str, checkpoint: str,
+def current_state(changelog: DataFrame) -> DataFrame:
+    """One row per dispute: its newest changelog row (by micro-batch id)."""
+    return keep_last(changelog, ["order_id"], ["batch_id"]).drop("batch_id")
+
+
+def read_state(spark: SparkSession, changelog_path: str) -> DataFrame | None:
+    changelog = read_table(spark, changelog_path)
+    return None if changelog is None else current_state(changelog)
+
+
+def compact_state(spark: SparkSession, changelog_path: str) -> None:
+    """Rewrite the changelog as one row per dispute (a new version; readers see old or new)."""
+    changelog = read_table(spark, changelog_path)
+    if changelog is not None:
+        replace_table(spark, keep_last(changelog, ["order_id"], ["batch_id"]), changelog_path)
+
+
+def start_dispute_stream(spark: SparkSession, events_dir: str, changelog_path: str, checkpoint: str,
                          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream over Parquet event files landing in ``events_dir`` (oldest first)."""
     events = (spark.readStream.schema(DISPUTE_HOOK_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_dir))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        rows = as_state_rows(changed)
-        current = read_table(spark, table_path)
-        merged = rows if current is None else current.join(
-            rows.select("order_id"), "order_id", "left_anti").unionByName(rows)
-        replace_table(spark, merged, table_path)
+    def append_changes(changed: DataFrame, batch_id: int) -> None:
+        rows = as_state_rows(changed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        append_table(spark, rows, changelog_path, load_id=f"batch-{batch_id}")
 
     writer = (dispute_state_updates(events).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
+              .foreachBatch(append_changes).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
