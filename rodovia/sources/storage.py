@@ -27,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
     checkpoint directory set to it); a cluster session without it is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)  # so that DataFrame.checkpoint() writes there too
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that stage data")
