@@ -10,7 +10,7 @@ from rodovia.operators.decode import decode_offer_answers
 from rodovia.operators.dedup import keep_first, keep_last
 from rodovia.operators.shape import preview
 from rodovia.plans.common import source
-from rodovia.schemas import OFFER_FIELDS, OFFER_KEY, OFFER_SCHEMA
+from rodovia.schemas import OFFER_FIELDS, OFFER_KEY, OFFER_KEY_COLUMNS, OFFER_SCHEMA
 
 LOOKUP_COLS = ["operator", "req_origem", "req_destino", "req_dia"]
 # Order in which decoded offers of all staged answers count as "first".
@@ -57,7 +57,7 @@ def offer_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame
 def current_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest known free seats and price of every offer."""
     o = latest_offers(decode_offers(source(spark, source_dir, "offer_responses")))
-    return o.select(*OFFER_KEY, "poltronasLivres", "preco", "precoOriginal", "fetched_at")
+    return o.select(*OFFER_KEY_COLUMNS, "poltronasLivres", "preco", "precoOriginal", "fetched_at")
 
 
 def offer_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def offer_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Window.partitionBy(*OFFER_KEY).orderBy(*OBSERVATION_ORDER)
     prev = F.lag("preco").over(w)
     seq = F.row_number().over(w)
-    x = o.select(*OFFER_KEY, "fetch_id", "pos", prev.alias("previous_preco"), "preco", seq.alias("seq"))
+    x = o.select(*OFFER_KEY_COLUMNS, "fetch_id", "pos", prev.alias("previous_preco"), "preco", seq.alias("seq"))
     changed = (F.col("seq") > 1) & ~F.col("previous_preco").eqNullSafe(F.col("preco"))
     return x.where(changed).drop("seq")
 
@@ -134,13 +134,13 @@ ORDER BY req_origem, req_destino, req_dia, fetched_at, fetch_id, pos LIMIT 5
 """
 
 CURRENT_OFFERS_SQL = f"""
-SELECT {_Q(OFFER_KEY)}, "poltronasLivres", preco, "precoOriginal", fetched_at FROM (
+SELECT {_Q(OFFER_KEY_COLUMNS)}, "poltronasLivres", preco, "precoOriginal", fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY {_Q(OFFER_KEY)} ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn
   FROM {DECODED_OFFERS_SQL} d) WHERE rn = 1
 """
 
 OFFER_PRICE_CHANGES_SQL = f"""
-SELECT {_Q(OFFER_KEY)}, fetch_id, pos, previous_preco, preco FROM (
+SELECT {_Q(OFFER_KEY_COLUMNS)}, fetch_id, pos, previous_preco, preco FROM (
   SELECT *, lag(preco) OVER w AS previous_preco, row_number() OVER w AS seq
   FROM {DECODED_OFFERS_SQL} d
   WINDOW w AS (PARTITION BY {_Q(OFFER_KEY)} ORDER BY fetched_at, fetch_id, pos))

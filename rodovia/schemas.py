@@ -71,6 +71,9 @@ OFFER_KEY = [
     "grupoDestinoId", "saida", "dataCorrida", "poltronasTotal", "empresaId", "chegada",
 ]
 
+# The offer key's fields in the order they appear in an offer (how identity columns are listed).
+OFFER_KEY_COLUMNS = [f for f in OFFER_FIELDS if f in OFFER_KEY]
+
 # Staged ticket API answers: one row per call.
 TICKET_RESPONSE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
