@@ -419,3 +419,33 @@ WHERE k = 1
 
 
 AVAILABILITY_REFRESH_SQL = _availability_refresh_sql()
+
+
+def _route_request_grid_sql() -> str:
+    from rodovia.plans.tickets import _DECODED_SQL
+
+    return f"""
+WITH b AS (SELECT min(req_dia) AS lo, max(req_dia) AS hi FROM ticket_responses),
+r AS (SELECT DISTINCT origem, destino FROM {_DECODED_SQL} d)
+SELECT 'operadora' AS operator, origem, destino, CAST(d AS DATE) AS dia
+FROM r, b, LATERAL unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS t(d)
+"""
+
+
+ROUTE_REQUEST_GRID_SQL = _route_request_grid_sql()
+
+TICKET_FETCH_SQL = """
+SELECT req_servico, req_empresa, req_dia, http_status, 1 AS attempts,
+       CASE WHEN http_status IS NULL THEN COALESCE(error, 'no answer') END AS error,
+       CASE WHEN http_status = 200 THEN body END AS body, COALESCE(http_status = 200, false) AS ok
+FROM (SELECT *, row_number() OVER (PARTITION BY req_servico, req_empresa, req_dia
+                                   ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM ticket_responses)
+WHERE rn = 1
+"""
+
+AVAILABILITY_FETCH_SQL = """
+SELECT operator, req_origem, req_destino, req_dia, body
+FROM (SELECT *, row_number() OVER (PARTITION BY operator, req_origem, req_destino, req_dia
+                                   ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM offer_responses)
+WHERE rn = 1
+"""

@@ -10,6 +10,9 @@ CASES = [
     (ig.ticket_backfill, ig.TICKET_BACKFILL_SQL),
     (ig.availability_refresh, ig.AVAILABILITY_REFRESH_SQL),
     (ig.ticket_request_grid, ig.TICKET_REQUEST_GRID_SQL),
+    (ig.route_request_grid, ig.ROUTE_REQUEST_GRID_SQL),
+    (ig.ticket_fetch, ig.TICKET_FETCH_SQL),
+    (ig.availability_fetch, ig.AVAILABILITY_FETCH_SQL),
 ]
 
 
