@@ -49,10 +49,11 @@ def booking_lead_time_buckets(spark: SparkSession, source_dir: str) -> DataFrame
 def source_duplicate_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose rows repeat exactly in the ticket source.
 
-    Rows are hash-partitioned by order once; both the whole-row grouping and the per-order count
-    reuse that partitioning, so there is a single shuffle."""
+    Two aggregations, each combined map-side: whole rows first (repeats collapse before the
+    shuffle), then per order. No raw row is routed by a single key, so a hot key cannot pile up
+    in one task."""
     t = source(spark, source_dir, "tickets_all")
-    per_row = t.repartition("ord_id").groupBy(*t.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("n"))
     per_order = per_row.groupBy("ord_id").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_order.where(F.col("rows") > F.col("distinct_rows"))

@@ -105,11 +105,10 @@ def ticket_history_dedup(spark: SparkSession, source_dir: str, table_path: str |
 def ticket_rerun_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Service-days of the stored ticket table loaded more than once, with the surplus rows.
 
-    Rows are hash-partitioned by (servico, trip_day) once; the whole-row grouping and the
-    per-service-day count both reuse that partitioning."""
+    Two aggregations, each combined map-side (whole rows, then service-days), so a frequent
+    service or a run of unparseable trip dates never routes its raw rows to one task."""
     t = source(spark, source_dir, "ticket_history").withColumn("trip_day", _trip_day())
-    parted = t.repartition("servico", "trip_day")
-    per_row = parted.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("n"))
     g = per_row.groupBy("servico", "trip_day").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return g.withColumn("extra", F.col("rows") - F.col("distinct_rows")).where(F.col("extra") > 0)
