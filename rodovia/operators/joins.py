@@ -1,0 +1,25 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set broadcast to prune the big side of a join: 5 million 8-byte ids (~40 MB
+# uncompressed per executor). Beyond it the join falls back to a plain shuffle join.
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def reduce_by_keys(big: DataFrame, big_key: str, keys: DataFrame, key: str,
+                   max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Keep only rows of ``big`` whose ``big_key`` is among ``keys[key]`` (nulls never match),
+    filtered map-side before any shuffle, when the distinct keys are proven to be at most
+    ``max_keys`` (one counting job); otherwise return ``big`` unchanged and let the join do it.
+
+    For a join where one side is a small fraction of the other (disputed orders among all
+    orders), this shrinks the shuffle of the big side to the rows that can match."""
+    distinct = keys.where(F.col(key).isNotNull()).select(F.col(key).alias("__k")).distinct()
+    n = distinct.limit(max_keys + 1).count()
+    if n > max_keys:
+        return big
+    return big.join(F.broadcast(distinct), big[big_key] == F.col("__k"), "left_semi")

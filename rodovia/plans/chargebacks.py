@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rodovia.functions.chargeback import nanos_between, route_label, trip_status, trip_type
 from rodovia.functions.clean import cast_amount, parse_amount
 from rodovia.operators.dedup import distinct_rows
+from rodovia.operators.joins import reduce_by_keys
 from rodovia.plans.common import scalar, source
 from rodovia.plans.disputes import latest_events
 from rodovia.sources import storage
@@ -81,14 +82,17 @@ def chargeback_mart(spark: SparkSession, source_dir: str, table_path: str | None
     The new version is written in full (both sources read by the write job) before it becomes the
     current one, so a failed build leaves the previous table intact."""
     table_path = table_path or f"{storage.work_root(spark)}/tables/base_main"
-    mart = build_chargeback_mart(source(spark, source_dir, "tickets_all"), source(spark, source_dir, "dispute_hooks"))
+    hooks = source(spark, source_dir, "dispute_hooks")
+    tickets = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id")
+    mart = build_chargeback_mart(tickets, hooks)
     return spark.read.parquet(replace_table(spark, mart, table_path))
 
 
 def chargeback_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every ticket row paired with every dispute event of its order (a multiset)."""
-    t = source(spark, source_dir, "tickets_all").select("ord_id", "cus_id", "seat_name", "pay_created_at")
     h = source(spark, source_dir, "dispute_hooks").select("order_id", "hook_id", "status", "updated_at", "delivered_at")
+    t = reduce_by_keys(source(spark, source_dir, "tickets_all").select("ord_id", "cus_id", "seat_name", "pay_created_at"),
+                       "ord_id", h, "order_id")
     return ticket_dispute_join(t, h).select("ord_id", "cus_id", "seat_name", "pay_created_at",
                                             "hook_id", "status", "updated_at", "delivered_at")
 
