@@ -147,8 +147,10 @@ def customer_dispute_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_disputed_customers(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` customers by disputed amount (ties by customer id), with disputed-order counts."""
-    orders = source(spark, source_dir, "tickets_all").select("cus_id", "ord_id").distinct()
-    disputes = latest_events(source(spark, source_dir, "dispute_hooks")).select(
+    hooks = source(spark, source_dir, "dispute_hooks")
+    orders = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id").select(
+        "cus_id", "ord_id").distinct()
+    disputes = latest_events(hooks).select(
         F.col("order_id").alias("ord_id"), parse_amount(F.col("amount_disputed")).alias("amount"))
     per_customer = orders.join(disputes, "ord_id", "inner").groupBy("cus_id").agg(
         F.count(F.lit(1)).alias("disputed_orders"),
@@ -163,8 +165,10 @@ def dispute_maturity_quantiles(spark: SparkSession, source_dir: str, accuracy: i
 
     ``percentile_approx`` keeps a fixed-size summary per kind, merged across tasks; ``accuracy``
     10,000 bounds the rank error to 0.01% of n."""
-    paid = source(spark, source_dir, "tickets_all").groupBy("ord_id").agg(F.min("pay_created_at").alias("paid_at"))
-    d = latest_events(source(spark, source_dir, "dispute_hooks"))
+    hooks = source(spark, source_dir, "dispute_hooks")
+    paid = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id").groupBy(
+        "ord_id").agg(F.min("pay_created_at").alias("paid_at"))
+    d = latest_events(hooks)
     j = d.join(paid, d["order_id"] == paid["ord_id"], "inner")
     hours = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("received_date")) / F.lit(3_600_000_000.0)
     h = j.select("kind", hours.alias("hours")).where(F.col("hours").isNotNull())
@@ -179,9 +183,11 @@ def dispute_daily_spikes(spark: SparkSession, source_dir: str, days: int = 28, s
 
     Only operator-days with disputes are materialised: a range window over the previous ``days``
     dates sums counts and squares, and the missing dates contribute zeros to both."""
-    d = latest_events(source(spark, source_dir, "dispute_hooks")).select(
+    hooks = source(spark, source_dir, "dispute_hooks")
+    d = latest_events(hooks).select(
         F.col("order_id").alias("ord_id"), F.to_date("dispute_created_at").alias("day"))
-    ops = source(spark, source_dir, "tickets_all").where(F.col("ope_name").isNotNull()).select("ord_id", "ope_name").distinct()
+    tickets = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id")
+    ops = tickets.where(F.col("ope_name").isNotNull()).select("ord_id", "ope_name").distinct()
     per_day = d.join(ops, "ord_id").where(F.col("day").isNotNull()).groupBy("ope_name", "day").agg(
         F.count(F.lit(1)).alias("disputes"))
     first_day = scalar(d.agg(F.min("day")))
