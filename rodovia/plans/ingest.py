@@ -328,7 +328,7 @@ def availability_refresh(spark: SparkSession, source_dir: str, run_date=None) ->
     offer_responses = source(spark, source_dir, "offer_responses").where(F.col("req_dia") == F.lit(day))
     root = run.state_dir.rsplit("/", 1)[0]
     return refresh_availability(
-        spark, tickets, run_date, lambda lookups: (StagedAnswers(), _offer_join(lookups, offer_responses, OFFER_REQUEST[1:])),
+        spark, tickets, run_date, lambda lookups: (StagedAnswers(), staged_offer_api(lookups, offer_responses)),
         f"{root}/tables/route_availability", f"{run.day_dir(run_date)}/availability")
 
 
