@@ -33,6 +33,7 @@ class LookupPolicy:
     wait_after_non_200_s: float = 240.0
     max_concurrency: int = 4
     min_interval_s: float = 0.0
+    requests_per_second: float | None = None  # budget for all partitions together
     on_error: str = "reject"  # "reject": record and go on; "raise": fail the job
 
     def __post_init__(self):
@@ -40,6 +41,14 @@ class LookupPolicy:
             raise ValueError("max_attempts and max_concurrency must be at least 1")
         if self.on_error not in ("reject", "raise"):
             raise ValueError("on_error must be 'reject' or 'raise'")
+        if self.requests_per_second is not None and self.requests_per_second <= 0:
+            raise ValueError("requests_per_second must be positive")
+
+    @property
+    def interval_per_partition_s(self) -> float:
+        """Pause between calls within one partition: the global budget divided among partitions."""
+        paced = self.max_concurrency / self.requests_per_second if self.requests_per_second else 0.0
+        return max(self.min_interval_s, paced)
 
 
 class TransportError(Exception):
@@ -162,15 +171,17 @@ def fetch(requests: DataFrame, request_cols: list[str], transport, policy: Looku
     out_schema = T.StructType([requests.schema[c] for c in request_cols] + _RESULT_FIELDS)
     names = list(request_cols)
 
+    interval = policy.interval_per_partition_s
+
     def run(batches):
         session = transport.open()
-        last = [0.0]
+        last = [-float("inf")]
         for rb in batches:
             rows = rb.to_pylist()
             out = {n: [] for n in out_schema.fieldNames()}
             for req in rows:
-                if policy.min_interval_s:
-                    gap = policy.min_interval_s - (time.monotonic() - last[0])
+                if interval:
+                    gap = interval - (time.monotonic() - last[0])
                     if gap > 0:
                         sleep(gap)
                     last[0] = time.monotonic()

@@ -167,3 +167,12 @@ def test_jvm_replay_matches_python_attempt_loop(spark, sf_dir, attempts):
     jvm = fetch(ready, TICKET_REQUEST, StagedAnswers(), policy)
     py = fetch(ready, TICKET_REQUEST, ViaPython(), policy, sleep=lambda s: None)
     assert sorted(map(tuple, jvm.collect()), key=repr) == sorted(map(tuple, py.collect()), key=repr)
+
+
+def test_rate_budget_is_shared_among_partitions(spark):
+    policy = LookupPolicy(max_concurrency=4, requests_per_second=2.0)
+    assert policy.interval_per_partition_s == 2.0
+    script = {k: [(200, "[]")] for k in "abcdef"}
+    rows, waits = run_fetch(spark, script, LookupPolicy(max_concurrency=1, requests_per_second=1000.0))
+    assert len(rows) == 6 and all(r.http_status == 200 for r in rows.values())
+    assert waits >= 1
