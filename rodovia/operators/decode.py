@@ -95,7 +95,7 @@ def decode_offer_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
     checked = responses.where(
         F.when(
             F.coalesce(lacks_field, F.lit(False)),
-            F.raise_error(F.concat(F.lit("offer answer lacks a contract field, fetch_id="), F.col("fetch_id").cast("string"))),
+            F.raise_error(F.concat(F.lit("offer answer lacks one of the 21 offer fields, fetch_id="), F.col("fetch_id").cast("string"))),
         ).otherwise(F.lit(True))
     )
     return explode_records(checked, "body", OFFER_SCHEMA, keep)

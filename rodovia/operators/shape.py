@@ -1,4 +1,4 @@
-"""Projection and shaping helpers: rename, strict and lenient column contracts, unions, previews."""
+"""Projection and shaping helpers: rename, strict and lenient column lists, unions, previews."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def project_strict(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Keep the contract's columns in order, add absent ones as typed nulls, drop the rest."""
+    """Keep the schema's columns in order, add absent ones as typed nulls, drop the rest."""
     present = {c.lower(): c for c in df.columns}
     cols = []
     for f in schema.fields:
@@ -34,7 +34,7 @@ def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def empty_with_schema(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """Zero-row table that still carries the contract's columns."""
+    """Zero-row table that still carries the schema's columns."""
     return spark.createDataFrame([], schema)
 
 

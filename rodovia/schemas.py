@@ -1,4 +1,4 @@
-"""Column contracts and deduplication keys.
+"""Declared schemas, field lists and deduplication keys.
 
 Every schema is declared here; nothing in the library infers a schema from data.
 Field names follow the operator APIs exactly (JSON matching is case-sensitive),
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The 34 ticket fields returned by the ticket API, in contract order.
+# The 34 ticket fields returned by the ticket API, in the order they are stored.
 TICKET_FIELDS = [
     "transacaoId", "transacaoIdOriginal", "categoriaId", "empresa",
     "nomePassageiro", "documentoPassageiro", "documento2Passageiro",
@@ -39,7 +39,7 @@ TICKET_SCHEMA = T.StructType([
     for f in TICKET_FIELDS
 ])
 
-# The 21 offer fields returned by the availability lookup, in contract order, with their types.
+# The 21 offer fields returned by the availability lookup, in the order they are stored, with their types.
 OFFER_SCHEMA = T.StructType([
     T.StructField("servico", T.StringType()),
     T.StructField("rutaId", T.LongType()),
