@@ -114,6 +114,18 @@ def ticket_rerun_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.withColumn("extra", F.col("rows") - F.col("distinct_rows")).where(F.col("extra") > 0)
 
 
+def offer_rerun_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service-days of the stored offers table that reruns appended more than once, with the
+    surplus rows: per (servico, datacorrida), rows, distinct whole rows and the extra copies.
+
+    Two aggregations, each combined map-side, like the ticket version."""
+    o = source(spark, source_dir, "route_availability")
+    per_row = o.groupBy(*o.columns).agg(F.count(F.lit(1)).alias("n"))
+    g = per_row.groupBy("servico", "datacorrida").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return g.withColumn("extra", F.col("rows") - F.col("distinct_rows")).where(F.col("extra") > 0)
+
+
 def ticket_sales_by_route_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets, distinct passengers and fare total per route, trip day and status (distinct rows)."""
     t = source(spark, source_dir, "ticket_history").distinct()
@@ -164,6 +176,13 @@ SELECT servico, trip_day, rows, distinct_rows, rows - distinct_rows AS extra FRO
 WHERE rows > distinct_rows
 """
 
+OFFER_RERUN_DUPLICATES_SQL = """
+SELECT servico, datacorrida, rows, distinct_rows, rows - distinct_rows AS extra FROM (
+  SELECT servico, datacorrida, SUM(n) AS rows, COUNT(*) AS distinct_rows FROM (
+    SELECT *, COUNT(*) AS n FROM route_availability GROUP BY ALL) GROUP BY servico, datacorrida)
+WHERE rows > distinct_rows
+"""
+
 TICKET_SALES_BY_ROUTE_DAY_SQL = f"""
 SELECT origem, destino, {_TRIP_DAY} AS trip_day, status, COUNT(*) AS tickets,
        COUNT(DISTINCT lower(trim(nomepassageiro))) AS passengers,

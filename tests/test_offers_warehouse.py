@@ -17,6 +17,7 @@ CASES = [
     (wh.shared_service_numbers, wh.SHARED_SERVICE_NUMBERS_SQL),
     (wh.fare_stats_by_route_class, wh.FARE_STATS_BY_ROUTE_CLASS_SQL),
     (wh.ticket_rerun_duplicates, wh.TICKET_RERUN_DUPLICATES_SQL),
+    (wh.offer_rerun_duplicates, wh.OFFER_RERUN_DUPLICATES_SQL),
     (wh.ticket_sales_by_route_day, wh.TICKET_SALES_BY_ROUTE_DAY_SQL),
     (wh.ticket_status_mix, wh.TICKET_STATUS_MIX_SQL),
 ]
