@@ -104,9 +104,17 @@ def unmatched_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
     return h.join(t, "order_id", "left_anti").select("hook_id", "order_id", "status", "updated_at", "delivered_at")
 
 
+def orders_with_groups(tickets: DataFrame, group_col, name: str) -> DataFrame:
+    """Distinct (group, order) pairs, hash-partitioned by order id: each order's few group values
+    are gathered per order (a null group kept as a value), so the join with disputes on order id
+    needs no second shuffle of the order set."""
+    per_order = tickets.groupBy("ord_id").agg(F.collect_set(F.struct(group_col.alias(name))).alias("__g"))
+    return per_order.select("ord_id", F.explode("__g").alias("__g")).select(F.col("__g").getField(name).alias(name), "ord_id")
+
+
 def _dispute_rates(spark: SparkSession, source_dir: str, group_col, name: str) -> DataFrame:
     tickets = source(spark, source_dir, "tickets_all")
-    groups = tickets.select(group_col.alias(name), "ord_id").distinct()
+    groups = orders_with_groups(tickets, group_col, name)
     disputes = latest_events(source(spark, source_dir, "dispute_hooks")).select(
         F.col("order_id").alias("ord_id"), F.col("status").alias("latest_status"))
     j = groups.join(disputes, "ord_id", "left")
@@ -131,7 +139,7 @@ def chargeback_rate_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_dispute_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, disputed and lost orders, disputed amount, first and last dispute."""
-    orders = source(spark, source_dir, "tickets_all").select("cus_id", "ord_id").distinct()
+    orders = orders_with_groups(source(spark, source_dir, "tickets_all"), F.col("cus_id"), "cus_id")
     disputes = latest_events(source(spark, source_dir, "dispute_hooks")).select(
         F.col("order_id").alias("ord_id"), "status", "dispute_created_at",
         parse_amount(F.col("amount_disputed")).alias("amount"), F.lit(True).alias("has_dispute"))
