@@ -156,8 +156,8 @@ def customer_dispute_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_disputed_customers(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` customers by disputed amount (ties by customer id), with disputed-order counts."""
     hooks = source(spark, source_dir, "dispute_hooks")
-    orders = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id").select(
-        "cus_id", "ord_id").distinct()
+    orders = orders_with_groups(reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id"),
+                                F.col("cus_id"), "cus_id")
     disputes = latest_events(hooks).select(
         F.col("order_id").alias("ord_id"), parse_amount(F.col("amount_disputed")).alias("amount"))
     per_customer = orders.join(disputes, "ord_id", "inner").groupBy("cus_id").agg(
@@ -195,7 +195,7 @@ def dispute_daily_spikes(spark: SparkSession, source_dir: str, days: int = 28, s
     d = latest_events(hooks).select(
         F.col("order_id").alias("ord_id"), F.to_date("dispute_created_at").alias("day"))
     tickets = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id")
-    ops = tickets.where(F.col("ope_name").isNotNull()).select("ord_id", "ope_name").distinct()
+    ops = orders_with_groups(tickets.where(F.col("ope_name").isNotNull()), F.col("ope_name"), "ope_name")
     per_day = d.join(ops, "ord_id").where(F.col("day").isNotNull()).groupBy("ope_name", "day").agg(
         F.count(F.lit(1)).alias("disputes"))
     first_day = scalar(d.agg(F.min("day")))
