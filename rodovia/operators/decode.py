@@ -84,18 +84,20 @@ def decode_ticket_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
 def decode_offer_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
     """Offers of every answer, typed, failing the job when an element lacks one of the 21 fields.
 
-    Each element's field names are checked before typing, because ``from_json`` would silently
-    fill a missing field with null."""
-    raw = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    Each body is parsed once, into one map per element: the map's keys are checked against the
+    21 names (``from_json`` into a struct would fill a missing field with null silently), and the
+    typed fields are cast from the values' JSON text (strings verbatim, numbers as sent)."""
+    maps = F.from_json(F.col("body"), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     names = F.array(*[F.lit(n) for n in OFFER_FIELDS])
-    lacks_field = F.exists(
-        raw,
-        lambda e: F.size(F.array_except(names, F.coalesce(F.json_object_keys(e), F.array().cast("array<string>")))) > 0,
-    )
-    checked = responses.where(
-        F.when(
-            F.coalesce(lacks_field, F.lit(False)),
-            F.raise_error(F.concat(F.lit("offer answer lacks one of the 21 offer fields, fetch_id="), F.col("fetch_id").cast("string"))),
-        ).otherwise(F.lit(True))
-    )
-    return explode_records(checked, "body", OFFER_SCHEMA, keep)
+    lacks_field = F.exists(maps, lambda m: F.size(F.array_except(names, F.map_keys(m))) > 0)
+    failure = F.raise_error(F.concat(F.lit("offer answer lacks one of the 21 offer fields, fetch_id="),
+                                     F.col("fetch_id").cast("string")))
+    checked = F.when(F.coalesce(lacks_field, F.lit(False)), failure.cast("array<map<string,string>>")) \
+        .otherwise(maps)
+    with_maps = responses.select(*keep, F.when(looks_like_array(F.col("body")), checked).alias("__maps"))
+    exploded = with_maps.select(*keep, F.posexplode("__maps").alias("__pos", "__m")).where(F.col("__m").isNotNull())
+    fields = []
+    for f in OFFER_SCHEMA.fields:
+        v = F.col("__m").getItem(f.name)
+        fields.append((v if isinstance(f.dataType, T.StringType) else v.try_cast(f.dataType)).alias(f.name))
+    return exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias("pos"), *fields)

@@ -140,3 +140,18 @@ def test_reduce_by_keys_filters_under_the_bound_and_passes_through_above(spark):
     keys = spark.createDataFrame([(1,), (1,), (None,), (3,)], "k bigint")
     assert sorted(r.v for r in reduce_by_keys(big, "id", keys, "k").collect()) == ["a", "d"]
     assert reduce_by_keys(big, "id", keys, "k", max_keys=1).count() == 4
+
+
+def test_offer_decode_fails_when_an_offer_lacks_a_field(spark):
+    from rodovia.operators.decode import decode_offer_answers
+    from rodovia.schemas import OFFER_FIELDS
+
+    # Made-up availability answers for the test.
+    full = "{" + ", ".join(f'"{f}": 1' if f in ("rutaId", "marcaId") else f'"{f}": null' for f in OFFER_FIELDS) + "}"
+    ok = spark.createDataFrame([(1, f"[{full}]"), (2, "[]")], "fetch_id bigint, body string")
+    rows = decode_offer_answers(ok, ["fetch_id"]).collect()
+    assert len(rows) == 1 and rows[0].rutaId == 1 and rows[0].grupo is None
+    lacking = full.replace('"grupo": null, ', "")
+    bad = spark.createDataFrame([(3, f"[{full}, {lacking}]")], "fetch_id bigint, body string")
+    with pytest.raises(Exception, match="lacks one of the 21 offer fields"):
+        decode_offer_answers(bad, ["fetch_id"]).collect()
