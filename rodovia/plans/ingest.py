@@ -299,7 +299,8 @@ def ticket_backfill(spark: SparkSession, source_dir: str, start=None, end=None)
 def refresh_availability(spark: SparkSession, tickets: DataFrame, run_date, lookup_ready, offers_table: str,
                          out_dir: str, operator: str = DEFAULT_OPERATOR) -> DataFrame:
     """Tomorrow's offers for every route of the run's tickets: stage the lookups, decode strictly,
-    show the first five offers, keep the first of each offer and append to the offers table."""
+    show (log and stage) the first five offers, keep the first of each offer and append to the
+    offers table."""
     day = relative_day(run_date, 1)
     routes = tickets.select("origem", "destino").distinct()
     lookups = route_request_grid_from(routes, day, day, operator).select(
@@ -310,7 +311,9 @@ def refresh_availability(spark: SparkSession, tickets: DataFrame, run_date, look
     answers = stage_answers(spark, fetched, f"{out_dir}/offer_answers")
     offers = decode_offers(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
                            .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
-    for row in preview(offers, ["req_origem", "req_destino", "pos"]).select(*OFFER_FIELDS).collect():
+    shown = spark.read.parquet(storage.write_once(
+        spark, preview(offers, ["req_origem", "req_destino", "pos"]).select(*OFFER_FIELDS), f"{out_dir}/offer_preview"))
+    for row in shown.collect():
         log.info("offer preview: %s", row)
     batch = dedup_offers(offers, ["req_origem", "req_destino", "pos"]).select(*OFFER_FIELDS)
     staged = spark.read.parquet(storage.write_once(spark, batch, f"{out_dir}/offers_batch"))
