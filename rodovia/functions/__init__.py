@@ -1,0 +1 @@
+"""Column expressions built from Spark functions: cleaning, dates, chargeback derivations, text."""
