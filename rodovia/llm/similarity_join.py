@@ -14,7 +14,7 @@ Documents with equal sets take part once. Links come out as a forest, never as a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ FREQUENT = 48  # documents with a token
 #: gives the same links: it only decides how long the lists are.
 MOST_TOLD = 500_000
 GROUP = 1024  # sets in one block of a group
+SAMPLED = 0.3  # share of the token hashes compared before whole texts are
 
 
 def token_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -90,22 +91,43 @@ def index_entries(n: int, threshold: int, frequent: np.ndarray):
     return run
 
 
-def linked(sets: list[np.ndarray], threshold: int) -> np.ndarray:
-    """For each set the first set of its linked component."""
-    sizes, label = np.array([len(s) for s in sets]), np.arange(len(sets))
+def _index(sets: list[np.ndarray]) -> tuple[list[np.ndarray], Callable[[np.ndarray], np.ndarray]]:
+    """The tokens of each set that others have too, and a function counting how many of some tokens each set has."""
     tokens, at = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(label, sizes)
-    common = np.bincount(at)[at] > 1  # tokens of one set alone add to its size, not to an overlap
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = np.bincount(at)[at] > 1 if len(at) else at
     at, owner = at[common], owner[common]
     own = np.split(at, np.cumsum(np.bincount(owner, minlength=len(sets)))[:-1])
     order = np.argsort(at, kind="stable")
     holders, first = owner[order], np.searchsorted(at[order], np.arange(len(tokens) + 1)).tolist()
 
     def overlaps(some: np.ndarray) -> np.ndarray:
-        """How many of these tokens each set has."""
         parts = [holders[first[t]:first[t + 1]] for t in some.tolist()]
         return np.bincount(np.concatenate(parts), minlength=len(sets)) if parts else np.zeros(len(sets), np.int64)
 
+    return own, overlaps
+
+
+def hopeful(samples: list[np.ndarray], spare: np.ndarray) -> np.ndarray:
+    """Which sets may have a similar partner: neither misses more of the other's sampled tokens than
+    ``spare``, all that it may miss."""
+    sizes, found = np.array([len(s) for s in samples]), np.zeros(len(samples), bool)
+    own, overlaps = _index(samples)
+    for x in range(len(samples)):
+        if not found[x]:
+            shared = overlaps(own[x])
+            partner = (sizes - shared <= spare) & (sizes[x] - shared <= spare[x])
+            partner[x] = False
+            if partner.any():
+                found[partner] = found[x] = True
+    return found
+
+
+def linked(sets: list[np.ndarray], threshold: int) -> np.ndarray:
+    """For each set the first set of its linked component."""
+    sizes, label = np.array([len(s) for s in sets]), np.arange(len(sets))
+    own, overlaps = _index(sets)
+
     def join(x: int, shared: np.ndarray) -> None:
         partner = 100 * shared >= threshold * (sizes + sizes[x] - shared)
         partner[x] = True
@@ -131,31 +153,63 @@ def linked(sets: list[np.ndarray], threshold: int) -> np.ndarray:
     return label
 
 
-def link_groups(n: int, threshold: int):
-    """Links (a forest) among the documents of each group; rows come sorted by ``task``."""
+def _by_task(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch], list]) -> Iterator[tuple[int, np.ndarray, list]]:
+    """Task, document ids and items of each group with at least two members; rows come sorted by ``task``."""
+    tasks, ids, items = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+
+    def whole(end: int) -> Iterator[tuple[int, np.ndarray, list]]:
+        edges = [0, *(np.flatnonzero(tasks[1:end] != tasks[:max(end - 1, 0)]) + 1).tolist(), end]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if b - a > 1:
+                yield int(tasks[a]), ids[a:b], items[a:b]
+
+    for batch in batches:
+        tasks = np.append(tasks, batch.column("task").to_numpy())
+        ids = np.append(ids, batch.column("doc_id").to_numpy())
+        items += read(batch)
+        done = int((tasks == tasks[-1]).argmax())  # the last group may go on
+        yield from whole(done)
+        tasks, ids, items = tasks[done:], ids[done:], items[done:]
+    yield from whole(len(tasks))
+
+
+def sample_tokens(n: int, threshold: int):
+    """A sample of each document's tokens, always of the same ones, and how many tokens it may miss."""
+    limit = np.uint64(int(SAMPLED * 2**64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tasks, ids, sets = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in slices(batches, "text"):
-            tasks = np.append(tasks, batch.column("task").to_numpy())
-            ids = np.append(ids, batch.column("doc_id").to_numpy())
-            sets += token_sets(batch.column("text"), n)
-            done = int(np.searchsorted(tasks == tasks[-1], True))  # the last group may go on
-            yield from _links(tasks[:done], ids[:done], sets[:done], threshold)
-            tasks, ids, sets = tasks[done:], ids[done:], sets[done:]
-        yield from _links(tasks, ids, sets, threshold)
+            sets = token_sets(batch.column("text"), n)
+            spare = [len(s) - -(-threshold * len(s) // 100) for s in sets]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(spare, pa.int32()), pa.array(
+                [s[:np.searchsorted(s, limit)].astype(np.uint32).tobytes() for s in sets])], names=["doc_id", "spare", "sample"])
 
     return run
 
 
-def _links(tasks: np.ndarray, ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> Iterator[pa.RecordBatch]:
-    edges = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
-    for a, b in zip(edges[:-1], edges[1:]):
-        if b - a > 1:
-            label = linked(sets[a:b], threshold)
-            moved = np.flatnonzero(label != np.arange(b - a))
+def keep_hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of a group that may have a partner there."""
+
+    def read(batch: pa.RecordBatch) -> list:
+        return list(zip(batch.column("spare").to_pylist(), batch.column("sample").to_pylist()))
+
+    for task, ids, items in _by_task(batches, read):
+        found = hopeful([np.frombuffer(x, np.uint32) for _, x in items], np.array([s for s, _ in items]))
+        if found.any():
+            yield pa.record_batch([np.full(int(found.sum()), task), ids[found]], names=["task", "doc_id"])
+
+
+def link_groups(n: int, threshold: int):
+    """Links (a forest) among the documents of each group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, sets in _by_task(slices(batches, "text"), lambda batch: token_sets(batch.column("text"), n)):
+            label = linked(sets, threshold)
+            moved = np.flatnonzero(label != np.arange(len(ids)))
             if len(moved):
-                yield pa.record_batch([ids[a + label[moved]], ids[a + moved]], names=["a", "b"])
+                yield pa.record_batch([ids[label[moved]], ids[moved]], names=["a", "b"])
+
+    return run
 
 
 def similarity_links(docs: DataFrame, summary: DataFrame, n: int, threshold: int) -> DataFrame:
@@ -189,9 +243,13 @@ def _groups(docs: DataFrame, members: DataFrame, n: int, threshold: int) -> Data
              .select("head", "doc_id", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .where("blocks = 1 OR own != other")
              .select("doc_id", F.xxhash64("head", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
-    texts = docs.join(tasks, "doc_id").select("task", "doc_id", "text")
-    return (texts.repartition("task").sortWithinPartitions("task", "doc_id")
-            .mapInArrow(link_groups(n, threshold), "a long, b long"))
+    # Most members only share a passage. Samples of their tokens rule them out before texts are moved.
+    tasks = staged(tasks, "join-tasks")
+    samples = docs.mapInArrow(sample_tokens(n, threshold), "doc_id long, spare int, sample binary")
+    tasks = staged(samples.join(tasks, "doc_id").select("task", "doc_id", "spare", "sample").repartition("task")
+                   .sortWithinPartitions("task", "doc_id").mapInArrow(keep_hopeful, "task long, doc_id long"), "join-tasks")
+    return (docs.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task")
+            .sortWithinPartitions("task", "doc_id").mapInArrow(link_groups(n, threshold), "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, n: int = 4, threshold: int = 85) -> DataFrame:
