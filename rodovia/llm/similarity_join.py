@@ -27,7 +27,10 @@ from rodovia.operators.components import connected_components
 
 #: Share of the token hashes (the smallest) whose documents are counted to find frequent tokens.
 COUNTED = 0.2
-FREQUENT = 48  # documents with a token
+FREQUENT = 8  # documents with a token
+#: One in so many tokens is indexed beyond the prefix. Similar sets then share as many tokens, and sets
+#: that share fewer with any other are left out.
+EXTRA = 20
 #: Most tokens told to every task, 8 bytes each; with more, the most frequent ones. Any set of tokens
 #: gives the same links: it only decides how long the lists are.
 MOST_TOLD = 500_000
@@ -79,7 +82,7 @@ def index_entries(n: int, threshold: int, frequent: np.ndarray):
         for batch in slices(batches, "text"):
             sets, first = token_sets(batch.column("text"), n), []
             for s in sets:
-                length = len(s) - -(-threshold * len(s) // 100) + 1 if len(s) else 0
+                length = len(s) - -(-threshold * len(s) // 100) + max(1, len(s) // EXTRA) if len(s) else 0
                 if len(s) and len(frequent):
                     late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     s = np.concatenate((s[~late][:length], s[late][:length]))
@@ -223,8 +226,11 @@ def similarity_links(docs: DataFrame, summary: DataFrame, n: int, threshold: int
                    .where("head != last").select("token", "head"), "join-lists")
     first = summary.where("size > 0").groupBy("code").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     band = F.floor(F.log("size") / F.log(F.lit(100 / (threshold - 0.5)))).cast("int")
-    members = staged(entries.join(lists, "token").select("head", "doc_id", band.alias("band")).distinct()
-                     .join(first, "doc_id"), "join-members")
+    shared = staged(entries.join(lists, "token").groupBy("head", "doc_id", "size").count(), "join-members")
+    least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * threshold / 100) / EXTRA))
+    enough = (shared.groupBy("doc_id", "size").agg(F.sum("count").alias("shared")).where(F.col("shared") >= least)
+              .select("doc_id").join(first, "doc_id"))
+    members = staged(shared.select("head", "doc_id", band.alias("band")).join(enough, "doc_id"), "join-members")
     # A member stays if its block of sizes or a neighbouring one has another member.
     filled = members.groupBy("head", "band").count()
     around = (filled.select("head", F.explode(F.array(*[F.col("band") + d for d in (-1, 0, 1)])).alias("band"), "count")
