@@ -34,6 +34,7 @@ EXTRA = 20
 #: Most tokens told to every task, 8 bytes each; with more, the most frequent ones. Any set of tokens
 #: gives the same links: it only decides how long the lists are.
 MOST_TOLD = 500_000
+ID_BITS = 33_554_393  # a prime
 GROUP = 1024  # sets in one block of a group
 SAMPLED = 0.3  # share of the token hashes compared before whole texts are
 
@@ -176,12 +177,32 @@ def _by_task(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch],
     yield from whole(len(tasks))
 
 
-def sample_tokens(n: int, threshold: int):
-    """A sample of each document's tokens, always of the same ones, and how many tokens it may miss."""
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """A bit for every possible remainder of ``doc_id`` by ID_BITS, set for those that occur: 4 MB at any
+    number of ids. Documents without their bit needn't be read further."""
+    bit = F.pmod("doc_id", F.lit(ID_BITS))
+    rows = (ids.groupBy(F.floor(bit / 32768).cast("int").alias("page"))
+            .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect())
+    bits = np.zeros((ID_BITS // 32768 + 1, 4096), np.uint8)
+    for r in rows:
+        bits[r.page] = np.frombuffer(r.bits, np.uint8)
+    return bits.reshape(-1)
+
+
+def wanted(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.column("doc_id").to_numpy() % ID_BITS
+        batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+        if batch.num_rows:
+            yield batch
+
+
+def sample_tokens(n: int, threshold: int, bits: np.ndarray):
+    """A sample of each wanted document's tokens, always of the same ones, and how many tokens it may miss."""
     limit = np.uint64(int(SAMPLED * 2**64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(wanted(bits, batches), "text"):
             sets = token_sets(batch.column("text"), n)
             spare = [len(s) - -(-threshold * len(s) // 100) for s in sets]
             yield pa.record_batch([batch.column("doc_id"), pa.array(spare, pa.int32()), pa.array(
@@ -251,10 +272,12 @@ def _groups(docs: DataFrame, members: DataFrame, n: int, threshold: int) -> Data
              .select("doc_id", F.xxhash64("head", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
     # Most members only share a passage. Samples of their tokens rule them out before texts are moved.
     tasks = staged(tasks, "join-tasks")
-    samples = docs.mapInArrow(sample_tokens(n, threshold), "doc_id long, spare int, sample binary")
+    samples = docs.mapInArrow(sample_tokens(n, threshold, id_bits(tasks)), "doc_id long, spare int, sample binary")
     tasks = staged(samples.join(tasks, "doc_id").select("task", "doc_id", "spare", "sample").repartition("task")
                    .sortWithinPartitions("task", "doc_id").mapInArrow(keep_hopeful, "task long, doc_id long"), "join-tasks")
-    return (docs.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task")
+    bits = id_bits(tasks)
+    texts = docs.mapInArrow(lambda batches: wanted(bits, batches), "doc_id long, text string")
+    return (texts.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task")
             .sortWithinPartitions("task", "doc_id").mapInArrow(link_groups(n, threshold), "a long, b long"))
 
 
