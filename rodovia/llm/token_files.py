@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
     """Encode every whole text, each followed by ``end_id``, in ascending order of ``doc_id`` (null first,
     equal ids by text). A null text has the end alone; an empty table gives an empty file."""
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .select(F.spark_partition_id().alias("part"), "doc_id", "text")
      .mapInArrow(encode_documents(vocabulary, end_id), FILE).write.parquet(path))
 
