@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 # Substrings that mark a missing or non-finite id in API answers (case-sensitive).
 NON_FINITE_MARKERS = ["inf", "NaN", "nan"]
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # A plain decimal literal: optional minus, digits, optional point with digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def stringify(df: DataFrame, null_text: str | None = None) -> DataFrame:

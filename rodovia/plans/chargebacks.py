@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rodovia.functions.chargeback import nanos_between, route_label, trip_status, trip_type
 from rodovia.functions.clean import cast_amount, parse_amount
 from rodovia.operators.dedup import distinct_rows
-from rodovia.operators.joins import reduce_by_keys
 from rodovia.plans.common import scalar, source
 from rodovia.plans.disputes import latest_events
 from rodovia.sources import storage
@@ -83,7 +82,7 @@ def chargeback_mart(spark: SparkSession, source_dir: str, table_path: str | None
     current one, so a failed build leaves the previous table intact."""
     table_path = table_path or f"{storage.work_root(spark)}/tables/base_main"
     hooks = source(spark, source_dir, "dispute_hooks")
-    tickets = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id")
+    tickets = source(spark, source_dir, "tickets_all")
     mart = build_chargeback_mart(tickets, hooks)
     return spark.read.parquet(replace_table(spark, mart, table_path))
 
@@ -91,8 +90,7 @@ def chargeback_mart(spark: SparkSession, source_dir: str, table_path: str | None
 def chargeback_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every ticket row paired with every dispute event of its order (a multiset)."""
     h = source(spark, source_dir, "dispute_hooks").select("order_id", "hook_id", "status", "updated_at", "delivered_at")
-    t = reduce_by_keys(source(spark, source_dir, "tickets_all").select("ord_id", "cus_id", "seat_name", "pay_created_at"),
-                       "ord_id", h, "order_id")
+    t = source(spark, source_dir, "tickets_all").select("ord_id", "cus_id", "seat_name", "pay_created_at")
     return ticket_dispute_join(t, h).select("ord_id", "cus_id", "seat_name", "pay_created_at",
                                             "hook_id", "status", "updated_at", "delivered_at")
 
@@ -156,7 +154,7 @@ def customer_dispute_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_disputed_customers(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` customers by disputed amount (ties by customer id), with disputed-order counts."""
     hooks = source(spark, source_dir, "dispute_hooks")
-    orders = orders_with_groups(reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id"),
+    orders = orders_with_groups(source(spark, source_dir, "tickets_all"),
                                 F.col("cus_id"), "cus_id")
     disputes = latest_events(hooks).select(
         F.col("order_id").alias("ord_id"), parse_amount(F.col("amount_disputed")).alias("amount"))
@@ -174,7 +172,7 @@ def dispute_maturity_quantiles(spark: SparkSession, source_dir: str, accuracy: i
     ``percentile_approx`` keeps a fixed-size summary per kind, merged across tasks; ``accuracy``
     10,000 bounds the rank error to 0.01% of n."""
     hooks = source(spark, source_dir, "dispute_hooks")
-    paid = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id").groupBy(
+    paid = source(spark, source_dir, "tickets_all").groupBy(
         "ord_id").agg(F.min("pay_created_at").alias("paid_at"))
     d = latest_events(hooks)
     j = d.join(paid, d["order_id"] == paid["ord_id"], "inner")
@@ -194,7 +192,7 @@ def dispute_daily_spikes(spark: SparkSession, source_dir: str, days: int = 28, s
     hooks = source(spark, source_dir, "dispute_hooks")
     d = latest_events(hooks).select(
         F.col("order_id").alias("ord_id"), F.to_date("dispute_created_at").alias("day"))
-    tickets = reduce_by_keys(source(spark, source_dir, "tickets_all"), "ord_id", hooks, "order_id")
+    tickets = source(spark, source_dir, "tickets_all")
     ops = orders_with_groups(tickets.where(F.col("ope_name").isNotNull()), F.col("ope_name"), "ope_name")
     per_day = d.join(ops, "ord_id").where(F.col("day").isNotNull()).groupBy("ope_name", "day").agg(
         F.count(F.lit(1)).alias("disputes"))

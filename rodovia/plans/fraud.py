@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from rodovia.functions.chargeback import INTRASTATE, trip_type
 from rodovia.functions.text import cpf_digits, cpf_is_valid, cpf_stripped, fold_name
+from rodovia.operators.components import connected_components
 from rodovia.plans.common import source
 from rodovia.sources import storage
 from rodovia.sources.tables import replace_table
 
 DAY_US = 86_400_000_000
+HOUR_US = DAY_US // 24
 # Lead-time buckets: label and upper bound in hours (exclusive); the last bucket is open-ended.
 LEAD_BUCKETS = [("0-6h", 6), ("6-24h", 24), ("1-7d", 24 * 7), ("7-30d", 24 * 30)]
 
@@ -100,27 +102,39 @@ def card_sharing_customers(spark: SparkSession, source_dir: str, min_customers:
     return agg.where(F.col("customers") >= min_customers)
 
 
+def order_times(tickets: DataFrame) -> DataFrame:
+    """Each order's payment time: the earliest of all its rows."""
+    return tickets.groupBy("ord_id").agg(F.min("pay_created_at").alias("paid_at"))
+
+
 def max_in_24h(events: DataFrame, keys: list[str], time_col: str) -> DataFrame:
-    """Per key: ``events`` (its row count) and ``max_orders_24h``, the most events whose times fall
-    in ``[t, t + 24 h)`` for ``t`` over its own times.
+    """Per key: ``events`` (its row count) and ``max_orders_24h``, the most events within any span of
+    24 hours (the end not included).
 
-    The window is split by calendar day: an event at day d only sees days d and d + 1, so each
-    event is emitted once for its own day (where it is counted and probed) and once for the day
-    before (where it is only counted). Every window partition is one key's one day."""
+    A running sum adds each event at its time and takes it off 24 hours later. Every hour of a key is
+    summed on its own, starting from the counts of the 24 hours before, so the cost grows with the
+    number of events however many one key has."""
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
-    e = events.select(*keys, micros.alias("us")).withColumn("day", F.floor(F.col("us") / DAY_US))
-    own = e.select(*keys, "us", "day", F.lit(1).alias("probe"))
-    prev = e.select(*keys, "us", (F.col("day") - 1).alias("day"), F.lit(0).alias("probe"))
-    w = Window.partitionBy(*keys, "day").orderBy("us").rangeBetween(0, DAY_US - 1)
-    counted = own.unionByName(prev).withColumn("n", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("probe") == 1).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"), F.max("n").alias("max_orders_24h"))
+    e = events.select(*keys, micros.alias("us"))
+    hour = F.floor(F.col("us") / HOUR_US).alias("hour")
+    hourly = e.groupBy(*keys, hour).agg(F.count(F.lit(1)).alias("own"))
+    before = F.sum("own").over(Window.partitionBy(*keys).orderBy("hour").rangeBetween(-24, -1))
+    start = hourly.select(*[F.col(k).alias(f"start_{k}") for k in keys], F.col("hour").alias("start_hour"),
+                          F.coalesce(before, F.lit(0)).alias("start"))
+    steps = e.select(*keys, "us", F.lit(1).alias("step")).unionByName(
+        e.select(*keys, (F.col("us") + DAY_US).alias("us"), F.lit(-1).alias("step")))
+    running = F.sum("step").over(Window.partitionBy(*keys, "hour").orderBy("us", "step")
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = steps.withColumn("hour", hour).withColumn("sum", running).where(F.col("step") == 1)
+    same = [F.col(k).eqNullSafe(F.col(f"start_{k}")) for k in keys] + [F.col("hour").eqNullSafe(F.col("start_hour"))]
+    return summed.join(start, same).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("events"), F.max(F.col("start") + F.col("sum")).alias("max_orders_24h"))
 
 
 def customer_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, and the most orders paid within any 24-hour span."""
     t = source(spark, source_dir, "tickets_all")
-    orders = t.groupBy("cus_id", "ord_id").agg(F.min("pay_created_at").alias("paid_at"))
+    orders = t.select("cus_id", "ord_id").distinct().join(order_times(t), "ord_id")
     return max_in_24h(orders, ["cus_id"], "paid_at").select("cus_id", F.col("events").alias("orders"), "max_orders_24h")
 
 
@@ -145,34 +159,22 @@ def customer_links(tickets: DataFrame) -> DataFrame:
     return attrs.where(F.col("attr").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of a bipartite customer–attribute graph by min-label propagation.
-
-    Each round sends every customer's label to its attributes and back (two aggregations, each
-    combined map-side, so an attribute shared by many customers is reduced before the shuffle),
-    and stops when no label changes. Every round's labels are written with ``checkpoint()`` to
-    the shared checkpoint folder, which cuts the lineage and survives lost executors.
-    Returns (cus_id, ring_id) with ring_id the smallest customer id of the component."""
-    labels = edges.select("cus_id").distinct().withColumn("ring_id", F.col("cus_id")).checkpoint()
-    for _ in range(max_rounds):
-        attr_min = edges.join(labels, "cus_id").groupBy("attr").agg(F.min("ring_id").alias("m"))
-        proposed = edges.join(attr_min, "attr").groupBy("cus_id").agg(F.min("m").alias("m"))
-        new = labels.join(proposed, "cus_id", "left").select(
-            "cus_id", F.least(F.col("ring_id"), F.coalesce(F.col("m"), F.col("ring_id"))).alias("ring_id")).checkpoint()
-        old = labels.select("cus_id", F.col("ring_id").alias("old_ring_id"))
-        changed = new.join(old, "cus_id").where(F.col("ring_id") < F.col("old_ring_id")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def rings(links: DataFrame) -> DataFrame:
+    """``cus_id, ring_id`` for customers linked over shared attributes, to any depth; ``ring_id`` is the
+    smallest customer id of the ring."""
+    root = storage.new_run_dir(links.sparkSession, "fraud-rings")
+    links.write.parquet(f"{root}/links")
+    links = links.sparkSession.read.parquet(f"{root}/links")
+    # Written out first: a join of two plain tables lets Spark split an attribute that very many share.
+    links.groupBy("attr").agg(F.min("cus_id").alias("first_id")).write.parquet(f"{root}/first")
+    first = links.sparkSession.read.parquet(f"{root}/first")
+    return connected_components(links.join(first, "attr").select("cus_id", "first_id")).toDF("cus_id", "ring_id")
 
 
 def fraud_ring_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers linked through shared cards, holder phones or e-mails, grouped into rings of at
     least two; ``ring_id`` is the smallest customer id of the ring."""
-    storage.work_root(spark)  # checkpoints go to the shared folder
-    links = customer_links(source(spark, source_dir, "tickets_all")).checkpoint()
-    labels = connected_components(links)
+    labels = rings(customer_links(source(spark, source_dir, "tickets_all")))
     sizes = labels.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size"))
     return labels.join(sizes, "ring_id").where(F.col("ring_size") >= 2).select("cus_id", "ring_id", "ring_size")
 

@@ -29,7 +29,7 @@ from rodovia.functions.dates import as_date, day_sequence, relative_day
 from rodovia.operators.decode import reject_reason
 from rodovia.operators.dedup import dedup_with_audit, keep_last
 from rodovia.operators.shape import preview, rename_lower
-from rodovia.plans.common import scalar, source
+from rodovia.plans.common import optional_source, scalar, source
 from rodovia.plans.offers import decode_offers, dedup_offers
 from rodovia.plans.tickets import decode_tickets
 from rodovia.plans.warehouse import services_from
@@ -274,7 +274,7 @@ def ticket_ingest(spark: SparkSession, source_dir: str, run_date=None, run: Tick
     cleaned, repeats dropped, appended to the ticket table. Returns the appended batch."""
     run_date = as_date(run_date) if run_date else default_run_date(spark, source_dir)
     run = run or _run(spark, "ticket_ingest")
-    seed = source(spark, source_dir, "route_availability")
+    seed = optional_source(spark, source_dir, "route_availability")
     yesterday = relative_day(run_date, -1)
     api = staged_ticket_transport(source(spark, source_dir, "ticket_responses"), yesterday, yesterday)
     return ingest_tickets(spark, run, seed, yesterday, yesterday, api)
@@ -289,7 +289,7 @@ def ticket_backfill(spark: SparkSession, source_dir: str, start=None, end=None)
         start, end = start or lo, end or hi
     start, end = as_date(start), as_date(end)
     run = _run(spark, "ticket_backfill")
-    seed = source(spark, source_dir, "route_availability")
+    seed = optional_source(spark, source_dir, "route_availability")
     return ingest_tickets(spark, run, seed, start, end, staged_ticket_transport(responses, start, end))
 
 
@@ -439,7 +439,7 @@ ROUTE_REQUEST_GRID_SQL = _route_request_grid_sql()
 
 TICKET_FETCH_SQL = """
 SELECT req_servico, req_empresa, req_dia, http_status, 1 AS attempts,
-       CASE WHEN http_status IS NULL THEN COALESCE(error, 'no answer') END AS error,
+       CASE WHEN http_status IS NULL THEN error END AS error,
        CASE WHEN http_status = 200 THEN body END AS body, COALESCE(http_status = 200, false) AS ok
 FROM (SELECT *, row_number() OVER (PARTITION BY req_servico, req_empresa, req_dia
                                    ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM ticket_responses)

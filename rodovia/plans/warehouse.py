@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.functions.clean import DECIMAL_TEXT
-from rodovia.plans.common import scalar, source
+from rodovia.plans.common import optional_source, scalar, source
 from rodovia.schemas import TICKET_KEY, lower_names
 from rodovia.sources import storage
 from rodovia.sources.tables import replace_table
@@ -41,7 +41,7 @@ def services_from(offers: DataFrame | None, spark: SparkSession | None = None) -
 
 def known_services(spark: SparkSession, source_dir: str) -> DataFrame:
     """Services already known from stored offers, one per service number."""
-    return services_from(source(spark, source_dir, "route_availability"), spark)
+    return services_from(optional_source(spark, source_dir, "route_availability"), spark)
 
 
 def known_services_for_day(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:

@@ -14,11 +14,13 @@ transport failure. Credentials live in the transport, never in request columns o
 
 from __future__ import annotations
 
+import sys
 import time
 from dataclasses import dataclass
 from typing import Callable
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,6 +137,8 @@ def _call_with_policy(transport, session, request: dict, policy: LookupPolicy, s
         body = None
         if attempt < policy.max_attempts:
             sleep(policy.wait_after_non_200_s)
+    if policy.on_error == "raise" and status != 200:
+        raise RuntimeError(f"lookup failed: status {status} after {attempts} attempts")
     return status, attempts, error, body
 
 
@@ -147,10 +151,11 @@ def replay_staged(ready: DataFrame, request_cols: list[str], policy: LookupPolic
     found = F.coalesce(F.col(StagedAnswers.found_col), F.lit(False))
     status = F.when(found, F.col(StagedAnswers.status_col)).otherwise(F.lit(200))
     body = F.when(found, F.col(StagedAnswers.body_col)).otherwise(F.lit("[]"))
-    error = F.when(status.isNull(), F.coalesce(F.col(StagedAnswers.error_col), F.lit("no answer")))
-    if policy.on_error == "raise":
-        error = F.when(status.isNull(), F.raise_error(F.concat(F.lit("lookup failed: "), error)).cast("string"))
+    error = F.when(status.isNull(), F.col(StagedAnswers.error_col))
     ok = F.coalesce(status == 200, F.lit(False))
+    if policy.on_error == "raise":
+        reason = F.coalesce(status.cast("string"), error, F.lit("no answer"))
+        error = F.when(~ok, F.raise_error(F.concat(F.lit("lookup failed: "), reason)).cast("string"))
     return ready.select(
         *request_cols,
         status.cast("int").alias("http_status"),
@@ -211,3 +216,7 @@ def request_body(fields: dict) -> F.Column:
     """All-text JSON request body; null values are written as JSON null."""
     return F.to_json(F.struct(*[c.cast("string").alias(k) for k, c in fields.items()]),
                      {"ignoreNullFields": "false"})
+
+
+# Tasks get this module's functions themselves, so the workers needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

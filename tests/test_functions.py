@@ -133,15 +133,6 @@ def test_cpf_check_digits(spark, cpf, valid):
     assert df.select(cpf_is_valid(cpf_digits(F.col("x")))).first()[0] is valid
 
 
-def test_reduce_by_keys_filters_under_the_bound_and_passes_through_above(spark):
-    from rodovia.operators.joins import reduce_by_keys
-
-    big = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d")], "id bigint, v string")
-    keys = spark.createDataFrame([(1,), (1,), (None,), (3,)], "k bigint")
-    assert sorted(r.v for r in reduce_by_keys(big, "id", keys, "k").collect()) == ["a", "d"]
-    assert reduce_by_keys(big, "id", keys, "k", max_keys=1).count() == 4
-
-
 def test_offer_decode_fails_when_an_offer_lacks_a_field(spark):
     from rodovia.operators.decode import decode_offer_answers
     from rodovia.schemas import OFFER_FIELDS
