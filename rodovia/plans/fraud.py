@@ -218,18 +218,22 @@ GROUP BY ALL HAVING COUNT(DISTINCT cus_id) >= 3
 """
 
 _VELOCITY = """
-o AS (SELECT {keys}, ord_id, min(pay_created_at) AS t FROM tickets_all {where} GROUP BY ALL),
+o AS ({orders}),
 v AS (SELECT {keys}, (SELECT COUNT(*) FROM o o2 WHERE {join} AND o2.t >= o.t
                       AND o2.t < o.t + INTERVAL 24 HOUR) AS n FROM o)
 """
 
-CUSTOMER_VELOCITY_SQL = "WITH " + _VELOCITY.format(keys="cus_id", where="", join="o2.cus_id = o.cus_id") + """
+CUSTOMER_VELOCITY_SQL = "WITH " + _VELOCITY.format(keys="cus_id", join="o2.cus_id = o.cus_id", orders="""
+  SELECT DISTINCT cus_id, ord_id, t FROM tickets_all
+  JOIN (SELECT ord_id, min(pay_created_at) AS t FROM tickets_all GROUP BY ord_id) USING (ord_id)""") + """
 SELECT cus_id, (SELECT COUNT(*) FROM o o3 WHERE o3.cus_id = v.cus_id) AS orders, max(n) AS max_orders_24h
 FROM v GROUP BY cus_id
 """
 
 CARD_VELOCITY_SQL = "WITH " + _VELOCITY.format(
-    keys="pay_bin, pay_last_4", where="WHERE pay_bin IS NOT NULL AND pay_last_4 IS NOT NULL",
+    keys="pay_bin, pay_last_4", orders="""
+  SELECT pay_bin, pay_last_4, ord_id, min(pay_created_at) AS t FROM tickets_all
+  WHERE pay_bin IS NOT NULL AND pay_last_4 IS NOT NULL GROUP BY ALL""",
     join="o2.pay_bin = o.pay_bin AND o2.pay_last_4 = o.pay_last_4") + """,
 c AS (SELECT pay_bin, pay_last_4, COUNT(DISTINCT ord_id) AS orders, COUNT(DISTINCT cus_id) AS customers
       FROM tickets_all WHERE pay_bin IS NOT NULL AND pay_last_4 IS NOT NULL GROUP BY ALL)
