@@ -23,20 +23,23 @@ OUTCOME_EMPTY = "empty"
 OUTCOME_OK = "ok"
 
 
-def is_json_array(body: Column) -> Column:
-    """True when ``body`` parses as a JSON array (null and malformed text give false)."""
-    return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
+# What other parsers would not take as JSON isn't JSON here either.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def looks_like_array(body: Column) -> Column:
-    """Cheap pre-filter: the body's first non-blank character is '['. Malformed arrays still yield
-    no rows, because ``from_json`` returns null for them; this avoids parsing a body twice."""
-    return F.coalesce(body.rlike(r"^\s*\["), F.lit(False))
+def json_records(body: Column, element: T.DataType) -> Column:
+    """The array of objects that ``body`` holds, each read as ``element``; null for anything else.
 
+    The parser stops at the end of the first value. So the body is read as the first of two items: text
+    after its closing bracket, or a second value, then breaks the outer array or changes its length."""
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), T.ArrayType(T.ArrayType(element)), STRICT_JSON)
+    return F.when(F.size(outer) == 2, outer[0])
 
-def usable_ticket_answer(status: Column, body: Column) -> Column:
-    """A 200 answer whose body is a JSON array (an empty array is usable and yields no rows)."""
-    return (F.coalesce(status == 200, F.lit(False))) & is_json_array(body)
+
+def records_in(body: Column) -> Column:
+    """How many elements the array of objects in ``body`` has; null if it is none."""
+    records = json_records(body, T.StructType([T.StructField("any", T.StringType())]))
+    return F.when(records.isNotNull(), F.size(records))
 
 
 def call_outcome(status: Column, body: Column) -> Column:
@@ -45,8 +48,8 @@ def call_outcome(status: Column, body: Column) -> Column:
         F.when(status.isNull(), F.lit(OUTCOME_TRANSPORT))
         .when(status == 429, F.lit(OUTCOME_THROTTLED))
         .when(status != 200, F.lit(OUTCOME_SERVER))
-        .when(~is_json_array(body), F.lit(OUTCOME_BAD_BODY))
-        .when(F.json_array_length(body) == 0, F.lit(OUTCOME_EMPTY))
+        .when(records_in(body).isNull(), F.lit(OUTCOME_BAD_BODY))
+        .when(records_in(body) == 0, F.lit(OUTCOME_EMPTY))
         .otherwise(F.lit(OUTCOME_OK))
     )
 
@@ -56,18 +59,15 @@ def reject_reason(status: Column, body: Column) -> Column:
     return (
         F.when(status.isNull(), F.lit("transport"))
         .when(status != 200, F.lit("status"))
-        .when(~is_json_array(body), F.lit("body"))
+        .when(records_in(body).isNull(), F.lit("body"))
     )
 
 
 def explode_records(df: DataFrame, body: str, element_schema: T.StructType, keep: list[str]) -> DataFrame:
     """One row per array element of ``body`` decoded with ``element_schema``; ``pos`` is 1-based.
 
-    Bodies that are not a JSON array of objects yield no rows. The '[' guard keeps a lone object
-    out, which ``from_json`` would otherwise turn into one all-null row; each body is parsed once."""
-    arr = F.from_json(F.col(body), T.ArrayType(element_schema))
-    guarded = F.when(looks_like_array(F.col(body)), arr)
-    exploded = df.select(*keep, F.posexplode(guarded).alias("__pos", "__rec"))
+    Bodies that are not a JSON array of objects yield no rows."""
+    exploded = df.select(*keep, F.posexplode(json_records(F.col(body), element_schema)).alias("__pos", "__rec"))
     return exploded.where(F.col("__rec").isNotNull()).select(
         *keep,
         (F.col("__pos") + 1).cast("bigint").alias("pos"),
@@ -77,27 +77,42 @@ def explode_records(df: DataFrame, body: str, element_schema: T.StructType, keep
 
 def decode_ticket_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
     """Tickets of every usable answer, all 34 fields as text, ids not yet cleaned."""
-    usable = responses.where(F.coalesce(F.col("http_status") == 200, F.lit(False)) & looks_like_array(F.col("body")))
+    usable = responses.where(F.col("http_status") == 200)
     return explode_records(usable, "body", TICKET_TEXT_SCHEMA, keep)
 
 
+def _typed(value: Column, field: T.StructField) -> Column:
+    """``value`` as the field's type. A whole number may be sent as 42.0; any other text fails the job."""
+    if isinstance(field.dataType, T.StringType):
+        return value
+    if isinstance(field.dataType, T.DoubleType):
+        number = value.try_cast("double")
+    else:
+        exact = value.try_cast("decimal(38,10)")
+        number = F.when(exact == F.floor(exact), exact).try_cast(field.dataType)
+    failure = F.raise_error(F.concat(F.lit(f"offer field {field.name} is not a number of its type: "), value))
+    return F.when(value.isNotNull() & number.isNull(), failure.cast(field.dataType)).otherwise(number)
+
+
 def decode_offer_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
-    """Offers of every answer, typed, failing the job when an element lacks one of the 21 fields.
+    """Offers of every answer, typed. The job fails when an answer is not a JSON array of objects, when
+    an object lacks one of the 21 fields and when a number isn't one. A null answer has no offers.
 
     Each body is parsed once, into one map per element: the map's keys are checked against the
     21 names (``from_json`` into a struct would fill a missing field with null silently), and the
     typed fields are cast from the values' JSON text (strings verbatim, numbers as sent)."""
-    maps = F.from_json(F.col("body"), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    maps = json_records(F.col("body"), T.MapType(T.StringType(), T.StringType()))
     names = F.array(*[F.lit(n) for n in OFFER_FIELDS])
-    lacks_field = F.exists(maps, lambda m: F.size(F.array_except(names, F.map_keys(m))) > 0)
-    failure = F.raise_error(F.concat(F.lit("offer answer lacks one of the 21 offer fields, fetch_id="),
-                                     F.col("fetch_id").cast("string")))
-    checked = F.when(F.coalesce(lacks_field, F.lit(False)), failure.cast("array<map<string,string>>")) \
-        .otherwise(maps)
-    with_maps = responses.select(*keep, F.when(looks_like_array(F.col("body")), checked).alias("__maps"))
-    exploded = with_maps.select(*keep, F.posexplode("__maps").alias("__pos", "__m")).where(F.col("__m").isNotNull())
-    fields = []
-    for f in OFFER_SCHEMA.fields:
-        v = F.col("__m").getItem(f.name)
-        fields.append((v if isinstance(f.dataType, T.StringType) else v.try_cast(f.dataType)).alias(f.name))
-    return exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias("pos"), *fields)
+    complete = F.forall(maps, lambda m: m.isNotNull() & (F.size(F.array_except(names, F.map_keys(m))) == 0))
+
+    def failure(what: str) -> Column:
+        where = F.coalesce(F.col("fetch_id").cast("string"), F.lit("none"))
+        return F.raise_error(F.concat(F.lit(f"offer answer {what}, fetch_id="), where)).cast("array<map<string,string>>")
+
+    checked = (F.when(F.col("body").isNull(), F.lit(None))
+               .when(maps.isNull(), failure("is not a JSON array of objects"))
+               .when(~complete, failure("lacks one of the 21 offer fields"))
+               .otherwise(maps))
+    exploded = responses.select(*keep, checked.alias("__maps")).select(*keep, F.posexplode("__maps").alias("__pos", "__m"))
+    return exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias("pos"),
+                           *[_typed(F.col("__m").getItem(f.name), f).alias(f.name) for f in OFFER_SCHEMA.fields])

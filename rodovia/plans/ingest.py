@@ -6,7 +6,7 @@ Load jobs read the staged answers back, decode, clean and deduplicate them entir
 and append the result to the warehouse table. Because answers are staged before decoding, later
 actions and restarts never call the API again for a request whose answer is already staged.
 
-State folder of a ticket run (``{state}/tickets/run_date=D``):
+State folder of a ticket run (``{state}/tickets/run_date=D``; a backfill's D also names its first day):
 
 * ``answers/chunk-i`` — staged answers, one committed Parquet write per request chunk;
 * ``dedup/rows`` — every decoded ticket with ids cleaned, ``dedup/kept`` — the deduplicated
@@ -174,19 +174,26 @@ class TicketRun:
     policy: LookupPolicy = field(default_factory=LookupPolicy)
     chunks: int = 2
 
-    def day_dir(self, run_date) -> str:
-        return f"{self.state_dir}/tickets/run_date={as_date(run_date).isoformat()}"
+    def day_dir(self, key) -> str:
+        return f"{self.state_dir}/tickets/run_date={key}"
+
+
+def run_key(start, end) -> str:
+    """Names a run by its request days: the run date for a single day, for more also the first day. So
+    a backfill and a daily run that end on the same day don't take each other's answers."""
+    start, run_date = as_date(start), relative_day(end, 1)
+    return str(run_date) if relative_day(start, 1) == run_date else f"{start}.{run_date}"
 
 
 def _chunked(requests: DataFrame, chunks: int) -> DataFrame:
     return requests.withColumn("__chunk", F.pmod(F.xxhash64(*TICKET_REQUEST), F.lit(chunks)))
 
 
-def fetch_ticket_answers(spark: SparkSession, run: TicketRun, run_date, requests: DataFrame, api_ready) -> DataFrame:
+def fetch_ticket_answers(spark: SparkSession, run: TicketRun, key: str, requests: DataFrame, api_ready) -> DataFrame:
     """Stage the answers of ``requests`` chunk by chunk; chunks already committed by an earlier
     attempt of the same run are not called again. ``api_ready`` turns request rows into rows the
     transport can answer (for staged answers, a Spark join)."""
-    base = f"{run.day_dir(run_date)}/answers"
+    base = f"{run.day_dir(key)}/answers"
     chunked = _chunked(requests, run.chunks)
     staged = []
     for i in range(run.chunks):
@@ -200,15 +207,15 @@ def fetch_ticket_answers(spark: SparkSession, run: TicketRun, run_date, requests
     return spark.read.parquet(*staged)
 
 
-def ticket_load_id(run_date) -> str:
-    """Load id of a ticket run's append: one per run date, so a restarted run appends once."""
-    return f"tickets-{as_date(run_date).isoformat()}"
+def ticket_load_id(key) -> str:
+    """Load id of a ticket run's append: one per run, so a restarted run appends once."""
+    return f"tickets-{key}"
 
 
-def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFrame) -> DataFrame:
+def load_tickets(spark: SparkSession, run: TicketRun, key: str, answers: DataFrame) -> DataFrame:
     """Decode, clean and deduplicate staged answers, stage the batch with its audit and rejects,
     and append it to the ticket table once."""
-    day_dir = run.day_dir(run_date)
+    day_dir = run.day_dir(key)
     reason = reject_reason(F.col("http_status"), F.col("body"))
     storage.write_once(spark, answers.where(reason.isNotNull()).select(
         *TICKET_REQUEST, "http_status", "attempts", "error", reason.alias("reason")), f"{day_dir}/rejects")
@@ -220,13 +227,13 @@ def load_tickets(spark: SparkSession, run: TicketRun, run_date, answers: DataFra
                                            f"{day_dir}/dedup", TICKET_FIELDS)
     a = audit.first()
     log.info("tickets: %d fetched, %d removed as repeats, %d kept", a.rows_before, a.rows_removed, a.rows_kept)
-    append_table(spark, staged_batch, run.ticket_table, load_id=ticket_load_id(run_date))
+    append_table(spark, staged_batch, run.ticket_table, load_id=ticket_load_id(key))
     return staged_batch
 
 
 def ingest_tickets(spark: SparkSession, run: TicketRun, seed: DataFrame | None, start, end, api_ready) -> DataFrame:
     """Ticket ingestion for the request days from ``start`` to ``end`` (one day for the daily job,
-    many for a backfill, none if reversed), keyed in its state folder by the run date ``end + 1``.
+    many for a backfill, none if reversed), keyed in its state folder by ``run_key``.
     Repeats are removed once over all days."""
     if seed is None:
         raise ValueError("the stored offers table (seed of known services) does not exist; "
@@ -235,9 +242,9 @@ def ingest_tickets(spark: SparkSession, run: TicketRun, seed: DataFrame | None,
     grid = ticket_request_grid_from(services, start, end).select(
         F.col("servico").alias("req_servico"), F.col("empresa").alias("req_empresa"),
         F.col("dia").alias("req_dia"), "body")
-    key_day = relative_day(end, 1)
-    answers = fetch_ticket_answers(spark, run, key_day, grid, api_ready)
-    return load_tickets(spark, run, key_day, answers)
+    key = run_key(start, end)
+    answers = fetch_ticket_answers(spark, run, key, grid, api_ready)
+    return load_tickets(spark, run, key, answers)
 
 
 def staged_ticket_transport(ticket_responses: DataFrame, start=None, end=None):

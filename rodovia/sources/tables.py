@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +31,29 @@ _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
 def _stamp() -> str:
-    return f"{time.strftime('%Y%m%d%H%M%S')}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+    """Sorts by time, in UTC so that a clock change can't make an old version the newest."""
+    now = time.time()
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime(now))}{int(now * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+
+
+def _loads(spark: SparkSession, version: str, prefix: str = "load-") -> Iterator[str]:
+    """Committed loads of a version, looked up one by one as they are asked for."""
+    for d in storage.list_dirs(spark, version):
+        if _LOAD.match(d) and d.startswith(prefix) and storage.path_exists(spark, f"{version}/{d}/_SUCCESS"):
+            yield f"{version}/{d}"
 
 
 def committed_loads(spark: SparkSession, version: str) -> list[str]:
-    return [f"{version}/{d}" for d in storage.list_dirs(spark, version)
-            if _LOAD.match(d) and storage.path_exists(spark, f"{version}/{d}/_SUCCESS")]
+    return list(_loads(spark, version))
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{v}" for v in storage.list_dirs(spark, path) if _VERSION.match(v)]
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest version with a committed load, or None if the table does not exist."""
-    versions = [v for v in storage.list_dirs(spark, path) if _VERSION.match(v)]
-    for v in reversed(versions):
-        if committed_loads(spark, f"{path}/{v}"):
-            return f"{path}/{v}"
-    return None
+    return next((v for v in reversed(_versions(spark, path)) if next(_loads(spark, v), None)), None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -64,11 +73,7 @@ def read_table(spark: SparkSession, path: str, day: str | None = None, day_colum
 
 
 def _committed_load(spark: SparkSession, version: str, load_id: str) -> str | None:
-    prefix = f"load-{load_id}__"
-    for load in committed_loads(spark, version):
-        if load.rsplit("/", 1)[1].startswith(prefix):
-            return load
-    return None
+    return next(_loads(spark, version, f"load-{load_id}__"), None)
 
 
 def read_load(spark: SparkSession, path: str, load_id: str) -> DataFrame | None:
@@ -93,7 +98,7 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, load_id: str
     schema when absent. Nothing is compared with existing rows.
 
     Returns the folder of the new load. With ``load_id``, an already committed load of that id is
-    not written again (returns None)."""
+    not written again (returns None), also when the table was replaced since."""
     if load_id is not None and not _LOAD_ID.match(load_id):
         raise ValueError(f"load id may hold letters, digits, '.', '=' and '-' only: {load_id!r}")
     version = current_version(spark, path)
@@ -102,9 +107,9 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, load_id: str
         version = f"{path}/v{_stamp()}"
         out = batch
     else:
-        if load_id and _committed_load(spark, version, load_id):
+        if load_id and any(_committed_load(spark, v, load_id) for v in _versions(spark, path)):
             return None
-        target = spark.read.parquet(committed_loads(spark, version)[0]).schema
+        target = spark.read.parquet(next(_loads(spark, version))).schema
         out = _match_by_name(batch, target)
     out.write.mode("errorifexists").parquet(f"{version}/{load}")
     return f"{version}/{load}"
