@@ -255,7 +255,8 @@ WHERE order_id IS NULL OR NOT EXISTS (SELECT 1 FROM tickets_all t WHERE t.ord_id
 
 _LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
     ORDER BY updated_at DESC, delivered_at DESC, hook_id DESC,
-    status DESC NULLS LAST, kind DESC NULLS LAST, reason DESC NULLS LAST, amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) AS rn FROM dispute_hooks WHERE order_id IS NOT NULL)
+    amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, kind DESC NULLS LAST,
+    status DESC NULLS LAST, reason DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) AS rn FROM dispute_hooks WHERE order_id IS NOT NULL)
     WHERE rn = 1)"""
 _AMOUNT = ("CASE WHEN regexp_full_match(trim(amount_disputed), '-?[0-9]+(\\.[0-9]+)?') "
            "THEN CAST(trim(amount_disputed) AS DOUBLE) END")

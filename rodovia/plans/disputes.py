@@ -21,7 +21,7 @@ from rodovia.sources.tables import replace_table
 
 EVENT_ORDER = ["updated_at", "delivered_at", "hook_id"]
 # Tie-breakers after the event order; struct ordering puts nulls lowest, so non-null values win.
-TIE_BREAK = ["status", "kind", "reason", "amount_disputed", "dispute_created_at", "received_date", "reply_by_date"]
+TIE_BREAK = ["amount_disputed", "dispute_created_at", "kind", "status", "reason", "received_date", "reply_by_date"]
 STATE_COLUMNS = ["hook_id", "status", "kind", "reason", "amount_disputed", "dispute_created_at",
                  "received_date", "reply_by_date", "updated_at", "delivered_at"]
 
@@ -150,12 +150,31 @@ def dispute_hooks_validation(spark: SparkSession, source_dir: str, out_dir: str
     return checked.select("hook_id", "delivered_at", "valid", "reason")
 
 
+def status_periods(hooks: DataFrame) -> DataFrame:
+    """Per dispute, its unbroken periods of one status in order of ``updated_at``, the last one open.
+
+    Events updated at the same moment count as their greatest one, as for the latest state. An event
+    delivered late takes its place by ``updated_at``."""
+    winner = F.max_by("status", F.struct(*[F.col(c) for c in EVENT_ORDER[1:] + TIE_BREAK]))
+    moments = hooks.where(F.col("order_id").isNotNull()).groupBy("order_id", "updated_at").agg(winner.alias("status"))
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    starts = moments.withColumn("before", F.lag("status").over(w)).where(~F.col("status").eqNullSafe(F.col("before")))
+    return starts.select("order_id", "status", F.col("updated_at").alias("valid_from"),
+                         F.lead("updated_at").over(w).alias("valid_to"))
+
+
+def dispute_status_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History of each dispute's status, to see how long it was open or under review."""
+    return status_periods(source(spark, source_dir, "dispute_hooks"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LATEST_EVENTS_SQL = """
 (SELECT * FROM (
    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, delivered_at DESC, hook_id DESC,
-    status DESC NULLS LAST, kind DESC NULLS LAST, reason DESC NULLS LAST, amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) AS rn,
+    amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, kind DESC NULLS LAST,
+    status DESC NULLS LAST, reason DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) AS rn,
           COUNT(DISTINCT hook_id) OVER (PARTITION BY order_id) AS events
    FROM dispute_hooks WHERE order_id IS NOT NULL) WHERE rn = 1)
 """
@@ -228,3 +247,18 @@ SELECT hook_id, delivered_at, reason IS NULL AS valid, reason FROM (
          END AS reason
   FROM dispute_hooks)
 """
+
+DISPUTE_STATUS_PERIODS_SQL = """
+WITH moments AS (
+  SELECT order_id, updated_at, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, updated_at ORDER BY delivered_at DESC, hook_id DESC,
+      amount_disputed DESC NULLS LAST, dispute_created_at DESC NULLS LAST, kind DESC NULLS LAST,
+      status DESC NULLS LAST, reason DESC NULLS LAST, received_date DESC NULLS LAST, reply_by_date DESC NULLS LAST) AS rn
+    FROM dispute_hooks WHERE order_id IS NOT NULL) WHERE rn = 1),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at)
+          - row_number() OVER (PARTITION BY order_id, status ORDER BY updated_at) AS island FROM moments),
+periods AS (SELECT order_id, status, min(updated_at) AS valid_from FROM numbered GROUP BY order_id, status, island)
+SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to
+FROM periods
+"""
