@@ -190,8 +190,8 @@ def dispute_daily_spikes(spark: SparkSession, source_dir: str, days: int = 28, s
     Only operator-days with disputes are materialised: a range window over the previous ``days``
     dates sums counts and squares, and the missing dates contribute zeros to both."""
     hooks = source(spark, source_dir, "dispute_hooks")
-    d = latest_events(hooks).select(
-        F.col("order_id").alias("ord_id"), F.to_date("dispute_created_at").alias("day"))
+    d = storage.stage(spark, latest_events(hooks).select(
+        F.col("order_id").alias("ord_id"), F.to_date("dispute_created_at").alias("day")), "dispute_days")
     tickets = source(spark, source_dir, "tickets_all")
     ops = orders_with_groups(tickets.where(F.col("ope_name").isNotNull()), F.col("ope_name"), "ope_name")
     per_day = d.join(ops, "ord_id").where(F.col("day").isNotNull()).groupBy("ope_name", "day").agg(

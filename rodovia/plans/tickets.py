@@ -142,7 +142,7 @@ def top_routes_approx(spark: SparkSession, source_dir: str, min_share: float = 0
     Counts are combined map-side per route, so the shuffle carries one row per route and task;
     the reported counts are exact, which satisfies any error bound."""
     t = decode_tickets(source(spark, source_dir, "ticket_responses"))
-    counts = t.groupBy("origem", "destino").agg(F.count(F.lit(1)).alias("n"))
+    counts = storage.stage(spark, t.groupBy("origem", "destino").agg(F.count(F.lit(1)).alias("n")), "route_counts")
     total = scalar(counts.agg(F.sum("n"))) or 0
     return counts.where(F.col("n") >= F.lit(total * min_share)).select(
         "origem", "destino", F.col("n").cast("double").alias("tickets_approx"))

@@ -63,6 +63,11 @@ def write_once(spark: SparkSession, df, base: str) -> str:
     return path
 
 
+def stage(spark: SparkSession, df, job: str):
+    """``df`` written once to a fresh folder and read back, for results that a job uses more than once."""
+    return spark.read.parquet(write_once(spark, df, new_run_dir(spark, job)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _jvm_path(spark, path)
     return bool(fs.exists(p))
