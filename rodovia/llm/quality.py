@@ -1,10 +1,10 @@
 """Quality rules from how a public tokenizer takes a text.
 
 Text that a language model would learn from is cut into tokens much like the rest of its language.
-For every document three figures are measured: characters per token, the share of tokens that fall back
-to single bytes, and the entropy of its tokens. Each language has bands around its own medians, computed
+For every document three figures are measured: letters and digits per token, the share of tokens that fall
+back to single bytes, and the entropy of its tokens. Each language has bands around its own medians, computed
 over all documents; a document outside a band is rejected. Few tokens scatter more, so the band for
-characters per token narrows with the root of the token count, and entropies are compared among
+letters per token narrows with the root of the token count, and entropies are compared among
 documents of similar length.
 """
 
@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +30,7 @@ from rodovia.llm.words import FACTOR, mix, row_of, shingles, slices, text_buffer
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WINDOW = 5
 MEASURES = ("doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, n_tokens long, byte_share double, entropy double")
+            "n_repeat_words long, n_letters long, n_tokens long, byte_share double, entropy double")
 #: Widths of the bands in robust standard deviations; entropy has only a lower bound.
 FERTILITY_BAND, ENTROPY_BAND = 8.0, 3.0
 BYTE_BAND = 0.2  # share of tokens above the language's median
@@ -35,6 +38,19 @@ LEAST_SPREAD = 0.1  # bits: entropies closer than this never count as different
 NORMAL = 1.4826  # median absolute deviation to standard deviation
 
 
+@lru_cache(1)
+def _is_letter() -> np.ndarray:
+    """For each code point whether it is a letter, a digit or a mark on one."""
+    return np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(sys.maxunicode + 1)])
+
+
+def letters(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Letters and digits in each row's bytes."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    found = _is_letter()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+    return np.diff(np.searchsorted(first[found], at))
+
+
 def _count(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
     """How many flags lie in each row's bytes."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), at))
@@ -94,7 +110,7 @@ def measure(model: bytes):
             columns = [batch.column("doc_id"), batch.column("language"), np.diff(words.bounds),
                        word_bytes - _count((data & 0xC0) == 0x80, at), _count(SYMBOLS[data], at),
                        np.array([repeated_lines(raw[a:b]) for a, b in zip(at[:-1], at[1:])], np.int64),
-                       repeated_words(words.hashes, words.bounds), count,
+                       repeated_words(words.hashes, words.bounds), letters(data, at), count,
                        np.bincount(row, is_byte[tokens], minlength=n) / some, np.log2(some) - spent / some]
             names = [c.split()[0] for c in MEASURES.split(", ")]
             yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
@@ -106,7 +122,7 @@ def judge(measures: DataFrame) -> DataFrame:
     """``measures`` with ``base_failed`` (too short or repetitive) and ``kept``."""
     length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
     m = (measures.withColumn("language", F.coalesce("language", F.lit(""))).withColumn("length", length)
-         .withColumn("fertility", F.col("word_chars") / F.greatest("n_tokens", F.lit(1))))
+         .withColumn("fertility", F.col("n_letters") / F.greatest("n_tokens", F.lit(1))))
 
     def middle(column):
         return F.percentile_approx(column, 0.5, 1000)

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rodovia.llm import quality
@@ -46,5 +47,24 @@ def test_verdict_agrees_with_labels(spark, sf_dir):
     assert share[1] > 0.97 and share[0] < 0.35
 
 
+def test_symbols_between_letters(spark, sf_dir):
+    """Made-up junk: symbols behind every word add characters and tokens alike."""
+    rng = random.Random(4)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    rows = []
+    for r in docs.where("length(text) between 500 and 5000").orderBy("doc_id").limit(40).collect():
+        text = " ".join(w + rng.choice("#*$%&|") * 3 for w in r.text.split())
+        rows.append((-1 - r.doc_id, text, r.lang))
+    got = quality.quality_verdicts(docs.unionByName(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert got.where("doc_id < 0 and kept").count() == 0
+
+
+def test_letters():
+    texts = ["", "a1é. ñ", "#€ 日本", "हिन्दी!"]
+    data = "".join(texts).encode()
+    at = np.cumsum([0, *[len(t.encode()) for t in texts]])
+    assert quality.letters(np.frombuffer(data, np.uint8), at).tolist() == [0, 4, 2, 6]
+
+
 def test_empty_table(spark):
     assert quality.quality_verdicts(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
