@@ -1,9 +1,10 @@
 """Tokenise whole texts by their distinct pieces.
 
-Public tokenizers split a text before they look up tokens: at white space, and between letters,
-digits and punctuation. What a piece becomes doesn't depend on its neighbours, so each distinct piece
-is encoded once and the texts are put together from the results. Words with characters for which the
-split is less plain (apostrophes, marks, scripts beyond Latin-1) are encoded whole.
+Word vocabularies split a text before they look up tokens: at white space, and between letters,
+digits and punctuation. There, what a piece becomes doesn't depend on its neighbours, so each distinct
+piece is encoded once and the texts are put together from the results. Words with characters for which
+the split is less plain (apostrophes, marks, scripts beyond Latin-1) are encoded whole. Sentencepiece
+models don't split like this; they need whole texts.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ SIGNS = (0x97, 0xB7)
 MOST_KEPT = 1_500_000  # pieces remembered between calls
 
 
-def split_pieces(words: Words, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of all pieces, and for each row the range of its pieces. With ``lower``,
-    A-Z and a-z hash alike, for vocabularies in lower case."""
+def split_pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all pieces, and for each row the range of its pieces. A-Z and
+    a-z hash alike, for vocabularies in lower case."""
     data, starts, ends = words.data, words.starts, words.ends
     if not len(starts):
         return starts, ends, words.hashes, words.bounds
@@ -44,7 +45,7 @@ def split_pieces(words: Words, lower: bool = True) -> tuple[np.ndarray, np.ndarr
     inner, word = inner[inside], word[inside]
     first = np.sort(np.concatenate((starts, inner)))
     last = np.sort(np.concatenate((ends, inner)))
-    hashes = hash_runs(data, first, last, LOWER_VALUES if lower else BYTE_VALUES)
+    hashes = hash_runs(data, first, last, LOWER_VALUES)
     whole = np.flatnonzero(np.isin(first, starts[odd])) if odd.any() else np.zeros(0, np.int64)
     hashes[whole] = ~hash_runs(data, first[whole], last[whole], BYTE_VALUES)
     edge = np.append(starts, len(data) + 1)[words.bounds]

@@ -10,12 +10,12 @@ documents of similar length.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodovia.llm.corpus import read_corpus, staged
-from rodovia.llm.pieces import shared_pieces, split_pieces, spread
 from rodovia.llm.words import FACTOR, mix, row_of, shingles, slices, text_buffers, words_of
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -74,15 +73,9 @@ def repeated_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bincount(row, np.cumsum(depth[:-1]) > 0, minlength=len(bounds) - 1).astype(np.int64)
 
 
-def piece_encoder(model: bytes):
-    from sentencepiece import SentencePieceProcessor
-
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    return lambda texts: tokenizer.encode(texts, num_threads=1)
-
-
 def measure(model: bytes):
-    """Rows of MEASURES for documents."""
+    """Rows of MEASURES for documents. Texts are encoded whole, as the tokenizer joins and marks words by what
+    stands before them. Line breaks and tabs, which it always writes as bytes, don't count as fallen back."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -90,16 +83,15 @@ def measure(model: bytes):
         tokenizer = SentencePieceProcessor(model_proto=model)
         size = tokenizer.vocab_size()
         is_byte = np.array([tokenizer.is_byte(i) for i in range(size)])
-        pieces = shared_pieces(hashlib.sha256(model).hexdigest(), lambda: piece_encoder(model))
+        is_byte[[tokenizer.piece_to_id(f"<0x{c:02X}>") for c in b"\t\n\v\f\r"]] = False
         for batch in slices(batches, "text", 4 << 20):
             n = batch.num_rows
             texts = batch.column("text")
             words, (data, at) = words_of(texts), text_buffers(texts)
-            first, last, hashes, bounds = split_pieces(words, lower=False)
-            entry = pieces.look_up(data, first, last, hashes)
-            tokens = spread(pieces.ids, pieces.starts[entry], pieces.sizes[entry])
-            row = np.repeat(row_of(bounds), pieces.sizes[entry])
-            count = np.bincount(row, minlength=n)
+            found = tokenizer.encode([t or "" for t in texts.to_pylist()], num_threads=1)
+            count = np.fromiter(map(len, found), np.int64, n)
+            tokens = np.fromiter(chain.from_iterable(found), np.int64, int(count.sum()))
+            row = np.repeat(np.arange(n), count)
             ranked = np.sort(row * size + tokens)
             new = np.flatnonzero(np.diff(ranked, prepend=-1))
             times = np.diff(np.append(new, len(ranked)))

@@ -1,8 +1,10 @@
+import os
 import random
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from rodovia.llm import quality
 
@@ -59,6 +61,13 @@ def test_symbols_between_letters(spark, sf_dir):
     assert got.where("doc_id < 0 and kept").count() == 0
 
 
+def test_tokens_are_those_of_whole_texts(spark, sf_dir):
+    tokenizer = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    for r in quality.quality_rules(spark, sf_dir).collect():
+        assert r.n_tokens == len(tokenizer.encode(texts[r.doc_id] or ""))
+
+
 def test_letters():
     texts = ["", "a1é. ñ", "#€ 日本", "हिन्दी!"]
     data = "".join(texts).encode()
