@@ -11,6 +11,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark
                    "time tt u var wbr img br".split())
 #: Elements whose text is never shown as text of the page.
 SILENT = frozenset("head script style noscript template iframe svg object select option textarea button title".split())
+#: What can stand in a head; anything else ends it, as its closing tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag ends an open element of these kinds first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Where the search for an element to end stops.
@@ -34,6 +36,8 @@ class Page(HTMLParser):
         return j  # line numbers aren't needed
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in HEAD and self.tags[self.open[-1]] == "head":
+            self._end(("head",), ())
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
@@ -70,6 +74,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.silent and self.tags[self.open[-1]] == "head" and data.strip():
+            self._end(("head",), ())
         if not self.silent and data:
             self.texts.append((self.open[-1], self.block, data))
 

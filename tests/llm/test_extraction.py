@@ -7,7 +7,7 @@ import pytest
 
 from rodovia.llm import extraction as ex
 from rodovia.llm.boosting import fit
-from rodovia.llm.pages import made_up_page
+from rodovia.llm.pages import Page, made_up_page
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,15 @@ def test_parts_around_the_article(trees):
                                     "Last part of it, which goes on for a while.")
 
 
+@pytest.mark.parametrize("between", ["<body>", "", "<noscript><link><body>"])
+def test_head_without_closing_tag(trees, between):
+    assert text_of(PAGE.replace("</head><body>", between), trees) == text_of(PAGE, trees) != ""
+
+
+def test_text_ends_an_open_head():
+    assert [t for _, _, t in Page("<head><title>T</title>\n<meta>Some text").texts] == ["Some text"]
+
+
 def test_odd_pages(spark, trees):
     deep = "<div>" * 3000 + "deep text" + "</div>" * 3000
     rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", "<<<>&&amp;</p></x>", "x"), (4, "u", deep, "x"), (None, "u", "<p", "x"),
