@@ -16,6 +16,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ from rodovia.llm.corpus import read_corpus
 from rodovia.llm.words import FACTOR, mix, row_of, shingles, slices, words_of
 
 ANCHOR = 5  # words
-SEEDS = "anchor long, doc_id long, start int, codes binary, length int"
+#: ``place`` holds 32 bits of the anchor, which only bring windows together, and below them the first window's
+#: start: shuffled rows stay small. ``codes`` has 64 bits for each window, which decide; of a certain repeat it has
+#: the length alone, in 4 bytes.
+SEEDS = "place long, doc_id long, codes binary"
 REPEATS = "doc_id long, start int, length int"
 #: Ids of null: smaller than any other, so that their rows count as the earliest.
 NULL_ID = -(2**63)
@@ -62,9 +66,14 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(new)))
 
 
+def _place(anchors: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Starts have their bytes reversed: their zeros then follow those of the row's header and compress with them."""
+    return (anchors << np.uint64(32) | start.astype(np.uint32).byteswap()).astype(np.int64)
+
+
 def seeds(window: int):
     """Rows of SEEDS for documents: per anchor the hashes of the windows around it, from the first
-    document of the slice that has them; and with null codes the repeats already certain."""
+    document of the slice that has them; and the repeats already certain."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -83,19 +92,18 @@ def seeds(window: int):
             gap = start - np.arange(len(start))  # constant over neighbouring windows
             first, length = _runs(np.where(later, np.uint64(0), anchors), row, gap, later)
             open_, known = ~later[first], later[first]
-            data = codes[~later].astype(np.uint32)
-            ends = np.concatenate(([0], np.cumsum(length[open_]))).astype(np.int32) * 4
+            data = codes[~later]
+            ends = np.concatenate(([0], np.cumsum(length[open_]))).astype(np.int32) * 8
             n = int(open_.sum())
             binary = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            yield pa.record_batch([
-                anchors[first[open_]].astype(np.int64), ids[row[first[open_]]], start[first[open_]].astype(np.int32),
-                binary, length[open_].astype(np.int32)], names=["anchor", "doc_id", "start", "codes", "length"])
+            yield pa.record_batch([_place(anchors[first[open_]], start[first[open_]]), ids[row[first[open_]]], binary],
+                                  names=["place", "doc_id", "codes"])
             if known.any():  # certain repeats are spread by document, not by anchor
                 doc, at = ids[row[first[known]]], start[first[known]]
                 yield pa.record_batch([
-                    mix(doc.astype(np.uint64) * FACTOR).astype(np.int64), doc, at.astype(np.int32),
-                    pa.nulls(len(doc), pa.binary()), length[known].astype(np.int32)],
-                    names=["anchor", "doc_id", "start", "codes", "length"])
+                    _place(mix(doc.astype(np.uint64) * FACTOR), at), doc,
+                    pa.array([x.tobytes() for x in length[known].astype(np.int32)], pa.binary())],
+                    names=["place", "doc_id", "codes"])
 
     return run
 
@@ -104,29 +112,34 @@ def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among seeds sorted by anchor and document. Of an anchor that goes on in the next
     batch, only the first document of each window is kept in memory."""
     names = ["anchor", "doc_id", "code", "start"]
-    held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32)]
+    held = [np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32)]
     for batch in batches:
-        known = batch.column("codes").is_null().to_numpy(zero_copy_only=False)
+        place = batch.column("place").to_numpy()
+        batch = batch.append_column("anchor", pa.array((place >> 32).astype(np.int32)))
+        batch = batch.append_column("start", pa.array((place & 0xFFFFFFFF).astype(np.uint32).byteswap().astype(np.int32)))
+        known = pc.binary_length(batch.column("codes")).to_numpy() == 4
         if known.any():
             done = batch.filter(pa.array(known))
-            yield pa.record_batch([done.column(c) for c in ("doc_id", "start", "length")], names=["doc_id", "start", "length"])
+            length = np.frombuffer(b"".join(done.column("codes").to_pylist()), np.int32)
+            yield pa.record_batch([done.column("doc_id"), done.column("start"), length], names=["doc_id", "start", "length"])
             batch = batch.filter(pa.array(~known))
         if not batch.num_rows:
             continue
-        anchor, length = batch.column("anchor").to_numpy(), batch.column("length").to_numpy()
+        anchor = batch.column("anchor").to_numpy()
         last = anchor[-1]
         shared = np.zeros(len(anchor), bool)
         shared[1:] = anchor[1:] == anchor[:-1]
         shared[:-1] |= shared[1:]
         shared |= (anchor == last) | (len(held[0]) > 0) & (anchor == (held[0][0] if len(held[0]) else 0))
         part = batch.filter(pa.array(shared))
-        length = length[shared]
-        code = np.frombuffer(b"".join(part.column("codes").to_pylist()), np.uint32)
+        codes = part.column("codes").to_pylist()
+        length = np.fromiter(map(len, codes), np.int64, len(codes)) // 8
+        code = np.frombuffer(b"".join(codes), np.uint64)
         step = np.arange(len(code)) - np.repeat(np.cumsum(length) - length, length)
         rows = [np.repeat(anchor[shared], length), np.repeat(part.column("doc_id").to_numpy(), length), code,
                 (np.repeat(part.column("start").to_numpy(), length) + step).astype(np.int32)]
         rows = dict(zip(names, (np.concatenate(x) for x in zip(held, rows))))
-        later = _later(mix(rows["anchor"].astype(np.uint64) + rows["code"].astype(np.uint64) * FACTOR), rows["doc_id"])
+        later = _later(mix(rows["anchor"].astype(np.uint64) + rows["code"] * FACTOR), rows["doc_id"])
         keep = ~later & (rows["anchor"] == last)
         held = [rows[c][keep] for c in names]
         doc, at = rows["doc_id"][later], rows["start"][later]
@@ -138,8 +151,9 @@ def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """``doc_id, start, length``: stretches of ``length`` consecutive windows from word ``start`` that a
     document with a smaller id has too. One repeat can be listed in several pieces."""
+    anchor = F.shiftright("place", 32)
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(seeds(window), SEEDS)
-            .repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(extend, REPEATS))
+            .repartition(anchor).sortWithinPartitions(anchor, "doc_id").mapInArrow(extend, REPEATS))
 
 
 def cut(window: int):

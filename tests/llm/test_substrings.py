@@ -59,5 +59,11 @@ def test_common_passage_over_many_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_common_words_in_very_many_texts(spark):
+    """Each text differs from all others in one word, so nothing repeats."""
+    df = spark.range(400_000, numPartitions=8).select(F.col("id").alias("doc_id"), F.concat("id", F.lit(" b c d e f g h i j k l m")).alias("text"))
+    assert sub.remove_repeats(df).where("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert sub.remove_repeats(spark.createDataFrame([], SCHEMA)).withColumn("x", F.lit(1)).collect() == []
