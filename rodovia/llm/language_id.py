@@ -88,8 +88,11 @@ def sample_features(labelled: DataFrame, per_language: int, documents: int) -> l
 
     Only ids and languages are compared to choose them, so no language's texts meet in one task."""
     keys = labelled.where("doc_id is not null and lang is not null").select("doc_id", "lang", F.xxhash64("doc_id", F.lit(7)).alias("h"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
-    chosen = keys.withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("rank", "h", "lang").limit(documents)
+    # First the smallest hashes of each of many parts, so that what meets in a language's task is bounded.
+    for group in (["lang", F.pmod("h", F.lit(256))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("h", "doc_id"))
+        keys = keys.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    chosen = keys.orderBy("rank", "h", "lang").limit(documents)
     texts = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("lang", "text")
     return texts.limit(documents).mapInArrow(_bucket_counts, "lang string, buckets binary, counts binary").collect()
 
