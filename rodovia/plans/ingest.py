@@ -1,14 +1,15 @@
 """The daily API jobs: ticket ingestion and the seat-availability refresh.
 
 Each run has two kinds of Spark job. Fetch jobs build the requests, call the API from executors
-(``sources.lookup.fetch``) and stage the raw answers as Parquet under the run's state folder.
+and keep each raw answer as it arrives in a log under the run's state folder (``sources.answer_log``).
 Load jobs read the staged answers back, decode, clean and deduplicate them entirely in the JVM,
 and append the result to the warehouse table. Because answers are staged before decoding, later
 actions and restarts never call the API again for a request whose answer is already staged.
 
 State folder of a ticket run (``{state}/tickets/run_date=D``; a backfill's D also names its first day):
 
-* ``answers/chunk-i`` — staged answers, one committed Parquet write per request chunk;
+* ``services`` — the services known when the run started;
+* ``answers`` — the log of answers, a folder per request day;
 * ``dedup/rows`` — every decoded ticket with ids cleaned, ``dedup/kept`` — the deduplicated
   tickets of the run, ``dedup/audit`` — rows before, removed and kept (counted from those two
   writes), ``rejects`` — failed requests;
@@ -19,7 +20,8 @@ State folder of a ticket run (``{state}/tickets/run_date=D``; a backfill's D als
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+import time
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ from rodovia.plans.tickets import decode_tickets
 from rodovia.plans.warehouse import services_from
 from rodovia.schemas import OFFER_FIELDS, OFFER_KEY, TICKET_FIELDS, TICKET_KEY, lower_names
 from rodovia.sources import storage
-from rodovia.sources.lookup import LookupPolicy, StagedAnswers, fetch, request_body
+from rodovia.sources.answer_log import LookupsFailed, fetch_logged, read_log
+from rodovia.sources.lookup import LookupPolicy, StagedAnswers, fetch, replay_policy, request_body
 from rodovia.sources.tables import append_table
 
 log = logging.getLogger(__name__)
@@ -144,11 +147,10 @@ def ticket_fetch(spark: SparkSession, source_dir: str, max_attempts: int = 1, ou
     and stage each request's final answer, status, attempt count and error."""
     out_dir = out_dir or storage.new_run_dir(spark, "ticket_fetch")
     responses = source(spark, source_dir, "ticket_responses")
-    requests = responses.select(*TICKET_REQUEST).distinct()
-    ready = staged_ticket_api(requests, responses)
-    fetched = fetch(ready, TICKET_REQUEST, StagedAnswers(), LookupPolicy(max_attempts=max_attempts))
-    staged = stage_answers(spark, fetched, f"{out_dir}/answers")
-    return staged.withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)))
+    answers = fetch_logged(spark, responses.select(*TICKET_REQUEST).distinct(), TICKET_REQUEST,
+                           staged_ticket_transport(responses), f"{out_dir}/answers",
+                           replay_policy(spark, max_attempts=max_attempts), day="req_dia")
+    return answers.withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)))
 
 
 def availability_fetch(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -158,7 +160,7 @@ def availability_fetch(spark: SparkSession, source_dir: str, out_dir: str | None
     responses = source(spark, source_dir, "offer_responses")
     requests = responses.select(*OFFER_REQUEST).distinct()
     ready = _offer_join(requests, responses, OFFER_REQUEST)
-    fetched = fetch(ready, OFFER_REQUEST, StagedAnswers(), LookupPolicy(on_error="raise"))
+    fetched = fetch(ready, OFFER_REQUEST, StagedAnswers(), replay_policy(spark, on_error="raise"))
     return stage_answers(spark, fetched, f"{out_dir}/answers").select(*OFFER_REQUEST, "body")
 
 
@@ -172,7 +174,6 @@ class TicketRun:
     state_dir: str
     ticket_table: str
     policy: LookupPolicy = field(default_factory=LookupPolicy)
-    chunks: int = 2
 
     def day_dir(self, key) -> str:
         return f"{self.state_dir}/tickets/run_date={key}"
@@ -185,28 +186,6 @@ def run_key(start, end) -> str:
     return str(run_date) if relative_day(start, 1) == run_date else f"{start}.{run_date}"
 
 
-def _chunked(requests: DataFrame, chunks: int) -> DataFrame:
-    return requests.withColumn("__chunk", F.pmod(F.xxhash64(*TICKET_REQUEST), F.lit(chunks)))
-
-
-def fetch_ticket_answers(spark: SparkSession, run: TicketRun, key: str, requests: DataFrame, api_ready) -> DataFrame:
-    """Stage the answers of ``requests`` chunk by chunk; chunks already committed by an earlier
-    attempt of the same run are not called again. ``api_ready`` turns request rows into rows the
-    transport can answer (for staged answers, a Spark join)."""
-    base = f"{run.day_dir(key)}/answers"
-    chunked = _chunked(requests, run.chunks)
-    staged = []
-    for i in range(run.chunks):
-        path = f"{base}/chunk-{i}"
-        done = storage.committed_attempt(spark, path)
-        if done is None:
-            part = chunked.where(F.col("__chunk") == i).drop("__chunk")
-            transport, ready = api_ready(part)
-            done = storage.write_once(spark, fetch(ready, TICKET_REQUEST, transport, run.policy), path)
-        staged.append(done)
-    return spark.read.parquet(*staged)
-
-
 def ticket_load_id(key) -> str:
     """Load id of a ticket run's append: one per run, so a restarted run appends once."""
     return f"tickets-{key}"
@@ -238,12 +217,13 @@ def ingest_tickets(spark: SparkSession, run: TicketRun, seed: DataFrame | None,
     if seed is None:
         raise ValueError("the stored offers table (seed of known services) does not exist; "
                          "load it before the first ticket run")
-    services = services_from(seed)
+    key = run_key(start, end)
+    # Kept with the run: started again, it asks for the same services whatever the offers table holds by then.
+    services = spark.read.parquet(storage.write_once(spark, services_from(seed), f"{run.day_dir(key)}/services"))
     grid = ticket_request_grid_from(services, start, end).select(
         F.col("servico").alias("req_servico"), F.col("empresa").alias("req_empresa"),
         F.col("dia").alias("req_dia"), "body")
-    key = run_key(start, end)
-    answers = fetch_ticket_answers(spark, run, key, grid, api_ready)
+    answers = fetch_logged(spark, grid, TICKET_REQUEST, api_ready, f"{run.day_dir(key)}/answers", run.policy, day="req_dia")
     return load_tickets(spark, run, key, answers)
 
 
@@ -273,7 +253,7 @@ def default_refresh_date(spark: SparkSession, source_dir: str):
 
 def _run(spark: SparkSession, name: str) -> TicketRun:
     root = storage.new_run_dir(spark, name)
-    return TicketRun(state_dir=f"{root}/state", ticket_table=f"{root}/tables/rota")
+    return TicketRun(state_dir=f"{root}/state", ticket_table=f"{root}/tables/rota", policy=replay_policy(spark))
 
 
 def ticket_ingest(spark: SparkSession, source_dir: str, run_date=None, run: TicketRun | None = None) -> DataFrame:
@@ -304,18 +284,16 @@ def ticket_backfill(spark: SparkSession, source_dir: str, start=None, end=None)
 
 
 def refresh_availability(spark: SparkSession, tickets: DataFrame, run_date, lookup_ready, offers_table: str,
-                         out_dir: str, operator: str = DEFAULT_OPERATOR) -> DataFrame:
-    """Tomorrow's offers for every route of the run's tickets: stage the lookups, decode strictly,
-    show (log and stage) the first five offers, keep the first of each offer and append to the
+                         out_dir: str, operator: str = DEFAULT_OPERATOR, policy: LookupPolicy = LookupPolicy()) -> DataFrame:
+    """Tomorrow's offers for every route of the run's tickets: log each lookup's answer, decode strictly once
+    all have one, show (log and stage) the first five offers, keep the first of each offer and append to the
     offers table."""
     day = relative_day(run_date, 1)
     routes = tickets.select("origem", "destino").distinct()
     lookups = route_request_grid_from(routes, day, day, operator).select(
         "operator", F.col("origem").alias("req_origem"), F.col("destino").alias("req_destino"),
         F.col("dia").alias("req_dia"))
-    transport, ready = lookup_ready(lookups)
-    fetched = fetch(ready, OFFER_REQUEST, transport, LookupPolicy(on_error="raise"))
-    answers = stage_answers(spark, fetched, f"{out_dir}/offer_answers")
+    answers = fetch_logged(spark, lookups, OFFER_REQUEST, lookup_ready, f"{out_dir}/offer_answers", replace(policy, on_error="raise"))
     offers = decode_offers(answers.withColumn("fetch_id", F.lit(None).cast("bigint"))
                            .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
     shown = spark.read.parquet(storage.write_once(
@@ -339,7 +317,28 @@ def availability_refresh(spark: SparkSession, source_dir: str, run_date=None) ->
     root = run.state_dir.rsplit("/", 1)[0]
     return refresh_availability(
         spark, tickets, run_date, lambda lookups: (StagedAnswers(), staged_offer_api(lookups, offer_responses)),
-        f"{root}/tables/route_availability", f"{run.day_dir(run_date)}/availability")
+        f"{root}/tables/route_availability", f"{run.day_dir(run_date)}/availability", policy=run.policy)
+
+
+def finish_lookups(spark: SparkSession, lookups: DataFrame, lookup_ready, log_dir: str,
+                   policy: LookupPolicy = LookupPolicy(), max_runs: int = 100, wait_s: float = 0.0) -> DataFrame:
+    """Availability lookups that an outage broke off, run again until every one has an answer.
+
+    Each run calls only the lookups without one and ends in an error if a call failed; after ``wait_s`` the next
+    run starts, ``max_runs`` at most. Returns each lookup with ``calls``, made over all runs, and its ``body``."""
+    for left in range(max_runs - 1, -1, -1):
+        try:
+            answers = fetch_logged(spark, lookups, OFFER_REQUEST, lookup_ready, log_dir, replace(policy, on_error="raise"))
+            break
+        except LookupsFailed as e:
+            if not left:
+                raise
+            log.warning("availability lookups: %s", e)
+            time.sleep(wait_s)
+    calls = read_log(spark, log_dir, [lookups.schema[c] for c in OFFER_REQUEST]).groupBy(*OFFER_REQUEST).agg(
+        F.sum("attempts").cast("int").alias("calls"))
+    same = [answers[c].eqNullSafe(calls[c]) for c in OFFER_REQUEST]
+    return answers.join(calls, same).select(*[answers[c] for c in OFFER_REQUEST], "calls", "body")
 
 
 # ---------------------------------------------------------------- loads into existing tables

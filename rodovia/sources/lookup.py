@@ -4,8 +4,8 @@ Requests are rows of a DataFrame. ``fetch`` hash-partitions them into at most
 ``max_concurrency`` partitions (the cap on concurrent calls), and each task calls the transport
 for its rows with bounded attempts, a per-call timeout, a wait after a non-200 answer (never after
 the last attempt) and an optional pace between calls. The answers are written to Parquet before
-anything decodes them: Spark re-runs a Python stage for every action, and a staged answer is
-never requested again.
+anything decodes them (``answer_log``): Spark re-runs a Python stage for every action, and a staged
+answer is never requested again.
 
 A transport is a small picklable object with ``open()`` (one session per task) and
 ``call(session, request, timeout)`` returning ``(http_status, body_text)`` or raising on a
@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import sys
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +37,12 @@ class LookupPolicy:
     min_interval_s: float = 0.0
     requests_per_second: float | None = None  # budget for all partitions together
     on_error: str = "reject"  # "reject": record and go on; "raise": fail the job
+    calls_per_commit: int = 1  # answers that a stop may lose per partition, where answers are logged
+    max_failures: int | None = None  # lookups without an answer after which a logged fetch makes no more calls
 
     def __post_init__(self):
-        if self.max_attempts < 1 or self.max_concurrency < 1:
-            raise ValueError("max_attempts and max_concurrency must be at least 1")
+        if min(self.max_attempts, self.max_concurrency, self.calls_per_commit) < 1:
+            raise ValueError("max_attempts, max_concurrency and calls_per_commit must be at least 1")
         if self.on_error not in ("reject", "raise"):
             raise ValueError("on_error must be 'reject' or 'raise'")
         if self.requests_per_second is not None and self.requests_per_second <= 0:
@@ -53,6 +55,12 @@ class LookupPolicy:
         return max(self.min_interval_s, paced)
 
 
+def replay_policy(spark: SparkSession, **changes) -> LookupPolicy:
+    """For answers that are there already: all cores call, without waits, and a partition commits all at once."""
+    return replace(LookupPolicy(max_concurrency=spark.sparkContext.defaultParallelism, wait_after_non_200_s=0.0,
+                                calls_per_commit=1_000_000), **changes)
+
+
 class TransportError(Exception):
     """A call that got no HTTP answer (connection refused, timeout, reset)."""
 
@@ -62,7 +70,7 @@ class StagedAnswers:
 
     Used to re-run ingestion from previously staged raw answers: the caller joins each request
     to its staged answer with Spark, and this transport returns it unchanged (a missing answer
-    is a 200 with an empty array)."""
+    is a 200 with an empty array). ``replay_policy`` fits it: there is nobody to spare."""
 
     status_col = "_answer_status"
     body_col = "_answer_body"
@@ -111,7 +119,8 @@ class TicketApi:
         return r.status_code, r.text
 
 
-_RESULT_FIELDS = [
+ROWS_PER_BATCH = 256  # answers handed on at a time
+RESULT_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
     T.StructField("attempts", T.IntegerType()),
     T.StructField("error", T.StringType()),
@@ -142,65 +151,40 @@ def _call_with_policy(transport, session, request: dict, policy: LookupPolicy, s
     return status, attempts, error, body
 
 
-def replay_staged(ready: DataFrame, request_cols: list[str], policy: LookupPolicy) -> DataFrame:
-    """``StagedAnswers`` computed in the JVM: a staged answer is the same on every attempt, so the
-    outcome of the attempt loop is known without calling anything (1 attempt after a 200, else
-    ``max_attempts``; the body only for a 200; the error text after a transport error; an error
-    fails the job when ``on_error="raise"``). No Python worker, no concurrency cap: replaying
-    years of staged answers runs at full cluster parallelism."""
-    found = F.coalesce(F.col(StagedAnswers.found_col), F.lit(False))
-    status = F.when(found, F.col(StagedAnswers.status_col)).otherwise(F.lit(200))
-    body = F.when(found, F.col(StagedAnswers.body_col)).otherwise(F.lit("[]"))
-    error = F.when(status.isNull(), F.col(StagedAnswers.error_col))
-    ok = F.coalesce(status == 200, F.lit(False))
-    if policy.on_error == "raise":
-        reason = F.coalesce(status.cast("string"), error, F.lit("no answer"))
-        error = F.when(~ok, F.raise_error(F.concat(F.lit("lookup failed: "), reason)).cast("string"))
-    return ready.select(
-        *request_cols,
-        status.cast("int").alias("http_status"),
-        F.when(ok, F.lit(1)).otherwise(F.lit(policy.max_attempts)).cast("int").alias("attempts"),
-        error.alias("error"),
-        F.when(ok, body).alias("body"),
-    )
+def call_rows(requests: DataFrame, request_cols: list[str], transport, policy: LookupPolicy,
+              sleep: Callable[[float], None] = time.sleep, unanswered=None) -> DataFrame:
+    """Call the transport for every row, in the partitions the rows are in: one after the other within a partition.
+    ``unanswered`` is an accumulator that counts the requests without a 200."""
+    out_schema = T.StructType([requests.schema[c] for c in request_cols] + RESULT_FIELDS)
+    interval = policy.interval_per_partition_s
+
+    def run(batches):
+        session, last = transport.open(), -float("inf")
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
+                rows = []
+                for req in batch.slice(start, ROWS_PER_BATCH).to_pylist():
+                    if interval:
+                        gap = interval - (time.monotonic() - last)
+                        if gap > 0:
+                            sleep(gap)
+                        last = time.monotonic()
+                    status, attempts, error, body = _call_with_policy(transport, session, req, policy, sleep)
+                    if unanswered is not None and status != 200:
+                        unanswered.add(1)
+                    rows.append({**{c: req[c] for c in request_cols}, "http_status": status, "attempts": attempts,
+                                 "error": error, "body": body})
+                yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(out_schema))
+
+    return requests.mapInArrow(run, out_schema)
 
 
 def fetch(requests: DataFrame, request_cols: list[str], transport, policy: LookupPolicy = LookupPolicy(),
           sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One output row per request row: the request columns plus ``http_status``, ``attempts``,
-    ``error`` and ``body``. Lazy: stage the result before any second action.
-    Staged answers are replayed in the JVM (``replay_staged``); any other transport is called
-    from executor Python workers."""
-    if isinstance(transport, StagedAnswers):
-        return replay_staged(requests, request_cols, policy)
-    out_schema = T.StructType([requests.schema[c] for c in request_cols] + _RESULT_FIELDS)
-    names = list(request_cols)
-
-    interval = policy.interval_per_partition_s
-
-    def run(batches):
-        session = transport.open()
-        last = [-float("inf")]
-        for rb in batches:
-            rows = rb.to_pylist()
-            out = {n: [] for n in out_schema.fieldNames()}
-            for req in rows:
-                if interval:
-                    gap = interval - (time.monotonic() - last[0])
-                    if gap > 0:
-                        sleep(gap)
-                    last[0] = time.monotonic()
-                status, attempts, error, body = _call_with_policy(transport, session, req, policy, sleep)
-                for n in names:
-                    out[n].append(req[n])
-                out["http_status"].append(status)
-                out["attempts"].append(attempts)
-                out["error"].append(error)
-                out["body"].append(body)
-            yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(out_schema))
-
+    ``error`` and ``body``. Lazy: stage the result before any second action, or use ``answer_log.fetch_logged``."""
     partitioned = requests.repartition(policy.max_concurrency, *[F.col(c) for c in request_cols])
-    return partitioned.mapInArrow(run, out_schema)
+    return call_rows(partitioned, request_cols, transport, policy, sleep)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:

@@ -138,37 +138,6 @@ def test_offer_upsert_replaces_rows_of_batch_keys(spark):
     assert again == out
 
 
-class ViaPython:
-    """Wraps the staged-answer transport so ``fetch`` takes the executor Python path."""
-
-    def __init__(self):
-        from rodovia.sources.lookup import StagedAnswers
-
-        self.inner = StagedAnswers()
-
-    def open(self):
-        return None
-
-    def call(self, session, request, timeout):
-        return self.inner.call(session, request, timeout)
-
-
-@pytest.mark.parametrize("attempts", [1, 3])
-def test_jvm_replay_matches_python_attempt_loop(spark, sf_dir, attempts):
-    from rodovia.plans.common import source
-    from rodovia.plans.ingest import TICKET_REQUEST, staged_ticket_api
-    from rodovia.sources.lookup import StagedAnswers
-
-    responses = source(spark, sf_dir, "ticket_responses")
-    requests = responses.select(*TICKET_REQUEST).distinct().unionByName(
-        spark.createDataFrame([("9999", "1", dt.date(2024, 1, 1))], "req_servico string, req_empresa string, req_dia date"))
-    ready = staged_ticket_api(requests, responses)
-    policy = LookupPolicy(max_attempts=attempts)
-    jvm = fetch(ready, TICKET_REQUEST, StagedAnswers(), policy)
-    py = fetch(ready, TICKET_REQUEST, ViaPython(), policy, sleep=lambda s: None)
-    assert sorted(map(tuple, jvm.collect()), key=repr) == sorted(map(tuple, py.collect()), key=repr)
-
-
 def test_rate_budget_is_shared_among_partitions(spark):
     policy = LookupPolicy(max_concurrency=4, requests_per_second=2.0)
     assert policy.interval_per_partition_s == 2.0
