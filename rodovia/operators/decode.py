@@ -4,10 +4,15 @@ A ticket answer is usable when its HTTP status is 200 and its body is a JSON arr
 object in it becomes one row tagged with its 1-based position ``pos``. Fields are matched by
 exact name against a declared schema (never inferred): strings stay verbatim, while numbers,
 objects and arrays keep their JSON text.
+
+Spark's parser would turn a number sent as ``2.50`` into 2.5. So numbers are put in quotes before parsing, with a
+private-use character in front that no answer holds, and lose both again in the decoded text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,19 +32,41 @@ OUTCOME_OK = "ok"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+NUMBER_MARK = "\ue000"
+#: What lies between the last number and the next (strings are skipped whole), then a number that ends where JSON lets it.
+NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])")
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` applied to ``value``, which is computed once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def quote_numbers(body: Column) -> Column:
+    """JSON text in which every number is a marked string. Text that isn't JSON doesn't become so."""
+    return F.regexp_replace(body, F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+
+
+def as_sent(text: Column) -> Column:
+    """A decoded field with its numbers as they were sent, those inside objects and arrays too."""
+    return (F.when(text.startswith(NUMBER_MARK), F.substr(text, F.lit(2)))
+            .when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")).otherwise(text))
+
+
 def json_records(body: Column, element: T.DataType) -> Column:
     """The array of objects that ``body`` holds, each read as ``element``; null for anything else.
 
     The parser stops at the end of the first value. So the body is read as the first of two items: text
     after its closing bracket, or a second value, then breaks the outer array or changes its length."""
     outer = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), T.ArrayType(T.ArrayType(element)), STRICT_JSON)
-    return F.when(F.size(outer) == 2, outer[0])
+    return _once(outer, lambda o: F.when(F.size(o) == 2, o[0]))
 
 
 def records_in(body: Column) -> Column:
     """How many elements the array of objects in ``body`` has; null if it is none."""
     records = json_records(body, T.StructType([T.StructField("any", T.StringType())]))
-    return F.when(records.isNotNull(), F.size(records))
+    return _once(records, lambda r: F.when(r.isNotNull(), F.size(r)))
 
 
 def call_outcome(status: Column, body: Column) -> Column:
@@ -48,9 +75,8 @@ def call_outcome(status: Column, body: Column) -> Column:
         F.when(status.isNull(), F.lit(OUTCOME_TRANSPORT))
         .when(status == 429, F.lit(OUTCOME_THROTTLED))
         .when(status != 200, F.lit(OUTCOME_SERVER))
-        .when(records_in(body).isNull(), F.lit(OUTCOME_BAD_BODY))
-        .when(records_in(body) == 0, F.lit(OUTCOME_EMPTY))
-        .otherwise(F.lit(OUTCOME_OK))
+        .otherwise(_once(records_in(body), lambda n: F.when(n.isNull(), F.lit(OUTCOME_BAD_BODY))
+                         .when(n == 0, F.lit(OUTCOME_EMPTY)).otherwise(F.lit(OUTCOME_OK))))
     )
 
 
@@ -64,14 +90,15 @@ def reject_reason(status: Column, body: Column) -> Column:
 
 
 def explode_records(df: DataFrame, body: str, element_schema: T.StructType, keep: list[str]) -> DataFrame:
-    """One row per array element of ``body`` decoded with ``element_schema``; ``pos`` is 1-based.
+    """One row per array element of ``body``, the text fields of ``element_schema`` as sent; ``pos`` is 1-based.
 
     Bodies that are not a JSON array of objects yield no rows."""
-    exploded = df.select(*keep, F.posexplode(json_records(F.col(body), element_schema)).alias("__pos", "__rec"))
+    records = json_records(quote_numbers(F.col(body)), element_schema)
+    exploded = df.select(*keep, F.posexplode(records).alias("__pos", "__rec"))
     return exploded.where(F.col("__rec").isNotNull()).select(
         *keep,
         (F.col("__pos") + 1).cast("bigint").alias("pos"),
-        *[F.col("__rec").getField(f.name).alias(f.name) for f in element_schema.fields],
+        *[as_sent(F.col("__rec").getField(f.name)).alias(f.name) for f in element_schema.fields],
     )
 
 
@@ -101,18 +128,20 @@ def decode_offer_answers(responses: DataFrame, keep: list[str]) -> DataFrame:
     Each body is parsed once, into one map per element: the map's keys are checked against the
     21 names (``from_json`` into a struct would fill a missing field with null silently), and the
     typed fields are cast from the values' JSON text (strings verbatim, numbers as sent)."""
-    maps = json_records(F.col("body"), T.MapType(T.StringType(), T.StringType()))
+    records = json_records(quote_numbers(F.col("body")), T.MapType(T.StringType(), T.StringType()))
     names = F.array(*[F.lit(n) for n in OFFER_FIELDS])
-    complete = F.forall(maps, lambda m: m.isNotNull() & (F.size(F.array_except(names, F.map_keys(m))) == 0))
 
     def failure(what: str) -> Column:
         where = F.coalesce(F.col("fetch_id").cast("string"), F.lit("none"))
         return F.raise_error(F.concat(F.lit(f"offer answer {what}, fetch_id="), where)).cast("array<map<string,string>>")
 
-    checked = (F.when(F.col("body").isNull(), F.lit(None))
-               .when(maps.isNull(), failure("is not a JSON array of objects"))
-               .when(~complete, failure("lacks one of the 21 offer fields"))
-               .otherwise(maps))
-    exploded = responses.select(*keep, checked.alias("__maps")).select(*keep, F.posexplode("__maps").alias("__pos", "__m"))
+    def checked(maps: Column) -> Column:
+        complete = F.forall(maps, lambda m: m.isNotNull() & (F.size(F.array_except(names, F.map_keys(m))) == 0))
+        return (F.when(F.col("body").isNull(), F.lit(None))
+                .when(maps.isNull(), failure("is not a JSON array of objects"))
+                .when(~complete, failure("lacks one of the 21 offer fields"))
+                .otherwise(maps))
+
+    exploded = responses.select(*keep, _once(records, checked).alias("__maps")).select(*keep, F.posexplode("__maps").alias("__pos", "__m"))
     return exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias("pos"),
-                           *[_typed(F.col("__m").getItem(f.name), f).alias(f.name) for f in OFFER_SCHEMA.fields])
+                           *[_typed(as_sent(F.col("__m").getItem(f.name)), f).alias(f.name) for f in OFFER_SCHEMA.fields])

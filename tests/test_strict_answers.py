@@ -26,6 +26,32 @@ def test_decoding_and_reject_reason_agree_on_every_body(spark):
     assert [r.outcome for r in verdicts] == ["ok", "ok", "empty"] + ["bad_body"] * len(BAD)
 
 
+NUMBERS = ["2.50", "1e3", "-0.0", "12345678901.25", "10", "1E-7", "123456789012345678901234567890", "0"]
+
+
+def test_numbers_come_out_as_sent(spark):
+    sent = [f'{{"tarifa": {n} ,"outros":{{"a":[{n},"x {n}"],"b":"\\"{n}"}},"empresa":"{n}, {n}]","cpf":"a\\\\"}}' for n in NUMBERS]
+    answers = spark.createDataFrame([(1, 200, f"[{','.join(sent)}]")], "fetch_id long, http_status int, body string")
+    rows = decode_ticket_answers(answers, ["fetch_id"]).orderBy("pos").collect()
+    assert [r.tarifa for r in rows] == NUMBERS
+    assert [r.outros for r in rows] == [f'{{"a":[{n},"x {n}"],"b":"\\"{n}"}}' for n in NUMBERS]
+    assert [(r.empresa, r.cpf) for r in rows] == [(f"{n}, {n}]", "a\\") for n in NUMBERS]
+
+
+@pytest.mark.parametrize("body", ['[{"cpf":01}]', '[{12:"a"}]', '[{"cpf":1.}]', '[{"cpf":+1}]', '[{"cpf":1 2}]', '[{"cpf":- 1}]', '[{"cpf":1'])
+def test_wrong_numbers_stay_wrong(spark, body):
+    answers = spark.createDataFrame([(1, 200, body)], "fetch_id long, http_status int, body string")
+    assert decode_ticket_answers(answers, ["fetch_id"]).collect() == []
+    assert answers.select(reject_reason(answers.http_status, answers.body)).first()[0] == "body"
+
+
+def test_long_answers_are_decoded(spark):
+    body = json.dumps([{"empresa": "a\\\" 1,2 " * 20000, "tarifa": i} for i in range(40)])
+    answers = spark.createDataFrame([(1, 200, body)], "fetch_id long, http_status int, body string")
+    rows = decode_ticket_answers(answers, ["fetch_id"]).orderBy("pos").collect()
+    assert [r.tarifa for r in rows] == [str(i) for i in range(40)] and rows[0].empresa == "a\\\" 1,2 " * 20000
+
+
 def _offers(spark, *bodies):
     answers = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "fetch_id long, body string")
     return decode_offer_answers(answers, ["fetch_id"]).collect()
