@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.functions.chargeback import nanos_between, route_label, trip_status, trip_type
@@ -52,15 +52,21 @@ def ticket_dispute_join(tickets: DataFrame, hooks: DataFrame) -> DataFrame:
     return tickets.join(hooks, tickets["ord_id"] == hooks["order_id"], "inner")
 
 
+HOOK_COLUMNS = ["order_id", "amount_disputed", "dispute_created_at", "kind", "status", "reason",
+                "received_date", "reply_by_date", "updated_at"]
+
+
 def build_chargeback_mart(tickets: DataFrame, hooks: DataFrame) -> DataFrame:
     """The 45-column anti-fraud table: join, project, derive, whole-row DISTINCT.
 
     Only the 9 dispute columns the table uses are read, so redeliveries that differ only in
     delivery time collapse. The join output is hash-partitioned by order id, which already
     satisfies the DISTINCT's distribution when the join is a shuffle join."""
-    h = hooks.select("order_id", "amount_disputed", "dispute_created_at", "kind", "status", "reason",
-                     "received_date", "reply_by_date", "updated_at")
-    j = ticket_dispute_join(tickets, h)
+    return distinct_rows(mart_rows(ticket_dispute_join(tickets, hooks.select(*HOOK_COLUMNS))))
+
+
+def mart_rows(pairs: DataFrame, *more: Column) -> DataFrame:
+    """The 45 columns of each pair of a ticket row and a dispute event, then ``more``."""
     derived = {
         "valor_do_cbk": cast_amount(F.col("amount_disputed")),
         "idade_titular": nanos_between(F.col("cus_birthdate"), F.col("pay_created_at")),
@@ -72,7 +78,7 @@ def build_chargeback_mart(tickets: DataFrame, hooks: DataFrame) -> DataFrame:
         "status_da_viagem": trip_status(F.col("res_departure_at"), F.col("received_date")),
     }
     cols = [derived[c].alias(c) if c in derived else F.col(MART_COPIES[c]).alias(c) for c in MART_COLUMNS]
-    return distinct_rows(j.select(*cols))
+    return pairs.select(*cols, *more)
 
 
 def chargeback_mart(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ import logging
 import time
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodovia.functions.clean import clean_id
@@ -344,14 +344,15 @@ def finish_lookups(spark: SparkSession, lookups: DataFrame, lookup_ready, log_di
 # ---------------------------------------------------------------- loads into existing tables
 
 
+def stored_text(column: str) -> Column:
+    """A text column of the stored ticket table, in which 'nan' and 'None' stand for null."""
+    return F.when(~F.col(column).isin("nan", "None"), F.col(column))
+
+
 def merge_new_tickets(batch: DataFrame, target: DataFrame) -> DataFrame:
     """Batch tickets whose ten-field key is in no target row (names matched without case; a stored
     'nan' or 'None' counts as null, nulls equal nulls). A left anti join on null-safe keys."""
-    tk = [c for c in target.columns if c.lower() in {k.lower() for k in TICKET_KEY}]
-    by_lower = {c.lower(): c for c in tk}
-    stored = target.select(*[
-        F.when(F.col(by_lower[k.lower()]).isin("nan", "None"), F.lit(None)).otherwise(F.col(by_lower[k.lower()])).alias(f"__{k}")
-        for k in TICKET_KEY]).distinct()
+    stored = target.select(*[stored_text(k).alias(f"__{k}") for k in TICKET_KEY]).distinct()
     cond = [batch[k].eqNullSafe(stored[f"__{k}"]) for k in TICKET_KEY]
     return batch.join(stored, cond, "left_anti")
 

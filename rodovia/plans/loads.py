@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rodovia.plans.ingest import merge_new_tickets, merge_offers
-from rodovia.schemas import TICKET_FIELDS
+from rodovia.plans.ingest import merge_new_tickets, merge_offers, stored_text
+from rodovia.schemas import TICKET_FIELDS, TICKET_KEY
+from rodovia.sources.load_filters import loads_that_may_hold
 from rodovia.sources.tables import append_table, read_table, replace_table
 
 
@@ -23,10 +24,12 @@ def insert_new_tickets(spark: SparkSession, batch: DataFrame, table_path: str) -
     return the inserted rows. Running the same batch again inserts nothing; stored rows are
     never changed.
 
-    The key lookup is a left anti join on null-safe key equality: Spark shuffles both sides by
-    key (or broadcasts the target keys when AQE finds them small), so no key is collected."""
-    target = read_table(spark, table_path)
-    new = batch if target is None else merge_new_tickets(batch, target)
+    Of the stored loads only those are read that may hold a key of the batch (``load_filters``). The lookup is a
+    left anti join on null-safe key equality: Spark shuffles both sides by key (or broadcasts the target keys when
+    AQE finds them small), so no key is collected."""
+    wanted = batch.select(F.xxhash64(*TICKET_KEY).alias("key"))
+    loads = loads_that_may_hold(spark, table_path, wanted, F.xxhash64(*[stored_text(k.lower()) for k in TICKET_KEY]))
+    new = merge_new_tickets(batch, spark.read.parquet(*loads)) if loads else batch
     load = append_table(spark, new, table_path)
     return spark.read.parquet(load).select(*[F.col(f).alias(f) for f in TICKET_FIELDS])
 

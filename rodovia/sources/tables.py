@@ -93,6 +93,11 @@ def _match_by_name(batch: DataFrame, target: T.StructType) -> DataFrame:
     return batch.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in target.fields])
 
 
+def has_load(spark: SparkSession, path: str, load_id: str) -> bool:
+    """Whether a load of that id was committed, in this version of the table or an earlier one."""
+    return any(_committed_load(spark, v, load_id) for v in _versions(spark, path))
+
+
 def append_table(spark: SparkSession, batch: DataFrame, path: str, load_id: str | None = None) -> str | None:
     """Append ``batch`` by column name (case ignored) as one load, creating the table with the batch's
     schema when absent. Nothing is compared with existing rows.
@@ -107,7 +112,7 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, load_id: str
         version = f"{path}/v{_stamp()}"
         out = batch
     else:
-        if load_id and any(_committed_load(spark, v, load_id) for v in _versions(spark, path)):
+        if load_id and has_load(spark, path, load_id):
             return None
         target = spark.read.parquet(next(_loads(spark, version))).schema
         out = _match_by_name(batch, target)
