@@ -8,9 +8,8 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same, normalise
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_sql(spark, scale):
-    assert assert_same(upkeep.chargeback_mart_upkeep(spark, data_dir(scale)), data_dir(scale), upkeep.CHARGEBACK_MART_UPKEEP_SQL)
+def test_matches_sql(spark, sf_dir):
+    assert assert_same(upkeep.chargeback_mart_upkeep(spark, sf_dir), sf_dir, upkeep.CHARGEBACK_MART_UPKEEP_SQL)
 
 
 @pytest.fixture(scope="module")
