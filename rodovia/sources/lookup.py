@@ -62,7 +62,7 @@ def replay_policy(spark: SparkSession, **changes) -> LookupPolicy:
 
 
 class TransportError(Exception):
-    """A call that got no HTTP answer (connection refused, timeout, reset)."""
+    """A call that got no HTTP answer (connection refused, timeout, reset). Its text may be unknown: None."""
 
 
 class StagedAnswers:
@@ -85,7 +85,7 @@ class StagedAnswers:
             return 200, "[]"
         status = request.get(self.status_col)
         if status is None:
-            raise TransportError(request.get(self.error_col) or "no answer")
+            raise TransportError(request.get(self.error_col))
         return int(status), request.get(self.body_col)
 
 
@@ -138,7 +138,7 @@ def _call_with_policy(transport, session, request: dict, policy: LookupPolicy, s
         except Exception as e:  # any failure to get an answer counts as a transport error
             if policy.on_error == "raise":
                 raise
-            status, body, error = None, None, (str(e) or type(e).__name__)
+            status, body, error = None, None, None if e.args == (None,) else str(e) or type(e).__name__
             continue  # no wait after a transport error
         if status == 200:
             body = text
