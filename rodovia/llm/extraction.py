@@ -1,9 +1,9 @@
 """Take the main text out of web pages.
 
 Boosted trees judge every element of a page from its tag, its class and id words, its depth, how much
-text and how many links and elements it holds, and how it compares with its siblings. The verdicts are
-then decoded over the whole tree: an element can only be kept inside kept elements, and the choice with
-the highest total probability wins, so an ancestor and its descendants never contradict each other.
+text and how many links and elements it holds, and how it compares with its siblings. A verdict is the
+chance that an element holds article text if the element around it does. The verdicts are decoded from
+the top of the tree down, so an ancestor and its descendants never contradict each other.
 
 The trees learn from made-up pages of many layouts; their number is the parameter ``pages``.
 """
@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from rodovia.llm.boosting import Trees, fit
 from rodovia.llm.corpus import read_corpus
-from rodovia.llm.pages import INLINE, Page, made_up_page
+from rodovia.llm.pages import AROUND, INLINE, Page, made_up_page
 from rodovia.llm.words import slices
 
-TAGS = ("article main section div p h1 h2 h3 h4 ul ol li table tr td th blockquote pre figure figcaption nav header footer aside "
-        "form label a dl dt dd body html #text").split()
+TAGS = ("article main section div p h1 h2 h3 h4 h5 h6 ul ol li table caption thead tbody tr td th blockquote cite pre figure "
+        "figcaption nav header footer aside form label a dl dt dd body html #text").split()
 TAG_AT = {t: i for i, t in enumerate(TAGS)}
-NAME_BINS = 96
-MEASURES = 11
+#: Elements that only group others (1) and those meant for what surrounds an article (2); the rest hold text.
+ROLES = {t: 1 for t in "article main section div body html".split()} | {t: 2 for t in "nav header footer aside form".split()}
+NAME_BINS = 256
+MEASURES = 14
+AROUND_NAMES = frozenset(" ".join(AROUND.values()).split())
 
 
 @lru_cache(100_000)
@@ -62,11 +65,13 @@ def features(pages: list[Page]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     parent += np.where(parent >= 0, np.repeat(starts[:-1], np.diff(starts)), 0)
     x = np.zeros((n, len(TAGS) + NAME_BINS + MEASURES), np.float32)
     text, links, marks, tags = np.zeros(n), np.zeros(n), np.zeros(n), np.ones(n)
-    depth = np.zeros(n)
+    depth, named, outer, role = np.zeros((4, n))
     for page, start in zip(pages, starts.tolist()):
         for k, (tag, names) in enumerate(zip(page.tags, page.names), start):
             if tag in TAG_AT:
                 x[k, TAG_AT[tag]] = 1
+            role[k] = ROLES.get(tag, 0)
+            named[k], outer[k] = len(names), len(AROUND_NAMES.intersection(names))
             for name in names:
                 x[k, _bin(name)] = 1
         for element, _, t in page.texts:
@@ -94,20 +99,17 @@ def features(pages: list[Page]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     place[order] = np.arange(n) - first[parent[order]]
     root = np.repeat(starts[:-1], np.diff(starts))
     x[:, -MEASURES:] = np.stack([
-        depth, np.log1p(text), np.log1p(tags), text / tags, links / (text + 1), marks / (text + 1), np.log1p(siblings),
-        place / (siblings + 1), text / (text[up] + 1), text / (text[root] + 1), text == 0], 1)
+        role, named, outer, depth, np.log1p(text), np.log1p(tags), text / tags, links / (text + 1), marks / (text + 1),
+        np.log1p(siblings), place / (siblings + 1), text / (text[up] + 1), text / (text[root] + 1), text == 0], 1)
     return x, parent, levels
 
 
 def decode(score: np.ndarray, parent: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
-    """Which elements to keep: the most probable choice in which kept elements have kept parents."""
-    keep, drop = -np.logaddexp(0, -score), -np.logaddexp(0, score)
-    for at in levels[:0:-1]:
-        keep += np.bincount(parent[at], np.maximum(keep[at], drop[at]), minlength=len(score))
-        drop += np.bincount(parent[at], drop[at], minlength=len(score))
+    """Which elements to keep, from the top down: those more likely than not to hold article text, given
+    that the element around them is kept. Nothing in a dropped element is kept."""
     kept = np.ones(len(score), bool)
     for at in levels[1:]:
-        kept[at] = kept[parent[at]] & (keep[at] >= drop[at])
+        kept[at] = kept[parent[at]] & (score[at] >= 0)
     return kept
 
 
@@ -139,13 +141,15 @@ def has_main_text(pages: list[Page], parent: np.ndarray, levels: list[np.ndarray
 
 
 @lru_cache(4)
-def train(pages: int = 500, seed: int = 5) -> Trees:
-    """Learn from ``pages`` made-up pages."""
+def train(pages: int = 1000, seed: int = 5) -> Trees:
+    """Learn from ``pages`` made-up pages, from the elements whose surrounding element holds article text:
+    only about those does a verdict matter."""
     rng = random.Random(seed)
     trees = [read_tree(made_up_page(rng)) for _ in range(pages)]
     x, parent, levels = features(trees)
-    some = x[:, -1] == 0  # elements with text
-    return fit(x[some], has_main_text(trees, parent, levels)[some].astype(float))
+    truth = has_main_text(trees, parent, levels)
+    asked = (x[:, -1] == 0) & truth[parent] & (parent >= 0)
+    return fit(x[asked], truth[asked].astype(float))
 
 
 def extract(trees: Trees):

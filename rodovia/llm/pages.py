@@ -87,14 +87,18 @@ AROUND = {
     "div": "ad ads advert advertisement sponsored banner promo cookie consent notice alert popup share social newsletter",
     "form": "form search subscribe signup login contact", "section": "comments comment discussion replies respond reader",
 }
+#: Letters of made-up words: frequent ones of some scripts.
+ALPHABETS = ["etaoinshrdlu"] * 5 + ["аеиностврлкмдпу", "αεηικνοπρστ", "的一是不了人我在有他这中大来上", "ابتدرسلمنهوي", "अकतनमरलसहि"]
 INSIDE = "content article post entry main body text story page blog single"
 
 
 def made_up_page(rng: random.Random) -> str:
     """An invented page whose article is marked: varied layouts, with and without telling names."""
 
+    letters = rng.choice(ALPHABETS)
+
     def words(low: int, high: int) -> str:
-        out = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 9))) for _ in range(rng.randint(low, high))]
+        out = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(rng.randint(low, high))]
         return " ".join(w + rng.choice(",.") if rng.random() < 0.12 else w for w in out)
 
     def attributes(names: str, sure: float) -> str:
@@ -105,25 +109,54 @@ def made_up_page(rng: random.Random) -> str:
         kind = rng.choice([*AROUND, "div", "div"])
         tag = kind if rng.random() < 0.7 else "div"
         links = "".join(f"<li><a href='#'>{words(1, 3)}</a></li>" for _ in range(rng.randint(2, 9)))
+        reply = rng.choice(("div", "div", "li", "article", ""))
+        reply = (f"<{reply}{attributes('comment reply user', 0.7)}>", f"</{reply}>") if reply else ("", "")
         inner = {"nav": f"<ul>{links}</ul>", "form": f"<label>{words(1, 4)}</label><input><p>{words(2, 12)}</p>",
                  "aside": f"<h3>{words(1, 4)}</h3><ul>{links}</ul>" if rng.random() < 0.6 else f"<p>{words(5, 40)}</p>",
-                 "section": "".join(f"<div{attributes('comment reply user', 0.7)}><p>{words(3, 50)}</p></div>" for _ in range(rng.randint(1, 6)))}
+                 "section": "".join(f"{reply[0]}<p>{words(1, 50)}</p>{reply[1]}" for _ in range(rng.randint(1, 6)))}
         return f"<{tag}{attributes(AROUND[kind], 1 if tag == 'div' else 0.6)}{mark}>{inner.get(kind, words(1, 40))}</{tag}>"
 
+    def several(tag: str, most: int, low: int, high: int) -> str:
+        return "".join(f"<{tag}>{words(low, high)}</{tag}>" for _ in range(rng.randint(1, most)))
+
     def paragraph() -> str:
-        pick = rng.random()
-        if pick < 0.08:
-            return f"<ul>{''.join(f'<li>{words(1, 20)}</li>' for _ in range(rng.randint(1, 6)))}</ul>"
-        if pick < 0.14:
-            return around(f' {MARK}="0"')
-        if pick < 0.2:
-            return f"<table><tr><td>{words(1, 5)}</td><td>{words(1, 5)}</td></tr></table>"
         inner = words(1, 6) if rng.random() < 0.25 else words(5, 120)
-        inner = f"<b>{inner}" if rng.random() < 0.1 else inner + (f' <a href="#">{words(1, 4)}</a>' if rng.random() < 0.2 else "")
-        return f"<{(t := rng.choice(['p'] * 8 + ['h2', 'blockquote', 'div', 'pre']))}>{inner}</{t}>"
+        if rng.random() < 0.1:
+            return f"<p><b>{inner}</p>"
+        link = f'<a href="#">{words(1, 12)}</a>'
+        return f"<p>{rng.choice([inner] * 7 + [f'{inner} {link}', f'{link} {inner}', link])}</p>"
+
+    def block() -> str:
+        kind = rng.choice(["p"] * 10 + ["around", "heading", "heading", "quote", "list", "table", "terms", "figure", "other"])
+        if kind == "p":
+            return paragraph()
+        if kind == "around":
+            return around(f' {MARK}="0"')
+        if kind == "heading":
+            level = rng.choice("223456")
+            return f"<h{level}>{words(1, 12)}</h{level}>"
+        if kind == "quote":
+            inner = words(2, 60) if rng.random() < 0.3 else "".join(paragraph() for _ in range(rng.randint(1, 3)))
+            return f"<blockquote>{inner}{f'<cite>{words(1, 4)}</cite>' if rng.random() < 0.2 else ''}</blockquote>"
+        if kind == "list":
+            tag = rng.choice(("ul", "ol"))
+            return f"<{tag}>{several('li', 8, 1, 20)}</{tag}>"
+        if kind == "table":
+            head = f"<tr>{several('th', 4, 1, 4)}</tr>" if rng.random() < 0.7 else ""
+            side = f"<th>{words(1, 3)}</th>" if rng.random() < 0.3 else ""
+            rows = "".join(f"<tr>{side}{several('td', 4, 1, 8)}</tr>" for _ in range(rng.randint(1, 6)))
+            if head and rng.random() < 0.4:
+                head, rows = f"<thead>{head}</thead>", f"<tbody>{rows}</tbody>"
+            return f"<table>{f'<caption>{words(1, 8)}</caption>' if rng.random() < 0.2 else ''}{head}{rows}</table>"
+        if kind == "terms":
+            return f"<dl>{''.join(several('dt', 1, 1, 4) + several('dd', 2, 1, 30) for _ in range(rng.randint(1, 5)))}</dl>"
+        if kind == "figure":
+            return f"<figure><img src='x'><figcaption>{words(1, 25)}</figcaption></figure>"
+        tag = rng.choice(("div", "pre"))
+        return f"<{tag}>{words(3, 80)}</{tag}>"
 
     tag = rng.choice(["article", "article", "main", "div", "section"])
-    body = f"<h1>{words(1, 14)}</h1>" * (rng.random() < 0.85) + "".join(paragraph() for _ in range(rng.randint(1, 16)))
+    body = f"<h1>{words(1, 14)}</h1>" * (rng.random() < 0.85) + "".join(block() for _ in range(rng.randint(1, 16)))
     names = attributes(INSIDE, 1 if tag in ("div", "section") else 0.4)
     page = f'<{tag}{names} {MARK}="1">{body}</{tag}>'
     for _ in range(rng.randint(0, 3)):

@@ -31,6 +31,38 @@ def test_held_out_pages(trees):
     assert kept[parent[kept & (parent >= 0)]].all()
 
 
+#: Blocks an article can hold; what stands in @ must stay.
+BLOCKS = ["<p>@</p>", "<blockquote><p>@</p></blockquote>", "<blockquote><p>@</p><p>Of two.</p></blockquote>", "<blockquote>@</blockquote>",
+          "<table><tr><th>@</th><th>Year</th></tr><tr><td>One</td><td>1990</td></tr></table>",
+          "<table><tr><th>Name</th></tr><tr><td>@</td></tr></table>", "<dl><dt>@</dt><dd>What it means in a few words.</dd></dl>",
+          "<dl><dt>Term</dt><dd>@</dd></dl>", "<h2>@</h2>", "<h3>@</h3>", "<h4>@</h4>", "<h5>@</h5>", "<h6>@</h6>",
+          "<figure><img src='a.png'><figcaption>@</figcaption></figure>", "<p><a href='/x'>@</a></p>", "<ol><li>@</li><li>Second.</li></ol>",
+          "<pre>@</pre>"]
+
+
+@pytest.mark.parametrize("block", BLOCKS)
+def test_blocks_of_articles_stay(trees, block):
+    """In 99 of 100 invented articles, on pages whose surroundings still go."""
+    rng, kept = random.Random(block), 0
+    stock = ("The river rose after three days of rain and the old bridge was closed to all buses, so drivers took the road by the mill. "
+             "Река поднялась после трёх дней дождя, и старый мост закрыли. Passengers waited, read, talked and went home late.").split()
+
+    def some(low, high):
+        return " ".join(rng.choices(stock, k=rng.randint(low, high)))
+
+    for _ in range(200):
+        want = f"Kept {some(1, 12)}"
+        body = [f"<p>{some(15, 90)}.</p>" for _ in range(rng.randint(2, 8))]
+        body.insert(rng.randint(1, len(body)), block.replace("@", want))
+        open_, close = rng.choice([("<article>", "</article>"), ("<main>", "</main>"), ('<div class="post-content">', "</div>")])
+        links = "".join(f"<li><a href='/{k}'>Gone {some(1, 2)}</a></li>" for k in range(rng.randint(3, 7)))
+        page = (f"<html><head><title>Gone</title></head><body><nav><ul>{links}</ul></nav>{open_}<h1>{some(3, 9)}</h1>{''.join(body)}{close}"
+                f'<aside class="sidebar"><h3>Gone</h3><ul>{links}</ul></aside><footer>Gone {some(2, 9)}</footer></body></html>')
+        text = text_of(page, trees)
+        kept += want in text.split("\n") and "Gone" not in text
+    assert kept >= 198
+
+
 def article_lines(page):
     """The article of the stored pages, whose markup is simple, by regular expressions."""
     inner = re.search(r"<article>(.*)</article>", page, re.S)[1]
