@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rodovia.llm.corpus import read_corpus
+from rodovia.llm.corpus import read_corpus, staged, word_count
 from rodovia.llm.pieces import spread
 from rodovia.llm.words import row_of, shingles, slices, words_of
 
@@ -27,7 +27,7 @@ K1, B = 1.2, 0.75
 BLOCK = 16  # items
 SHINGLE = 5  # words
 #: Text bytes of the items in one index. More items are searched in further passes, so what each task
-#: holds stays bounded.
+#: holds stays bounded. Weights and passages come from all items, so scores don't depend on the split.
 INDEX_BYTES = 4 << 20
 MATCHES = "doc_id long, item long, score double, overlap double"
 
@@ -40,19 +40,41 @@ class Index(NamedTuple):
     block_first: np.ndarray  # of each term in blocks and most
     blocks: np.ndarray
     most: np.ndarray  # largest weight of the term in the block
-    longest: int  # words in an item
+    longest: int  # words in any item
     parts: list[list[tuple[int, np.ndarray]]]  # run length and word runs of each part of each item
 
 
-def build_index(items: list[tuple[str, ...]]) -> Index:
+class Totals(NamedTuple):
+    """Of all items, whatever index they are in."""
+
+    items: int
+    mean_words: float
+    longest: int  # words in an item
+
+
+def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each item, and the index it belongs to."""
+    for batch in batches:
+        words = words_of(batch.column("text"), lower=True)
+        row = row_of(words.bounds)
+        order = np.lexsort((words.hashes, row))
+        row, word = row[order], words.hashes[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (word[1:] != word[:-1])
+        yield pa.record_batch([batch.column("part").take(pa.array(row[new])), pa.array(word[new].astype(np.int64))],
+                              names=["part", "word"])
+
+
+def build_index(items: list[tuple[str, ...]], totals: Totals, holders: dict[int, int]) -> Index:
+    """Index some of all items; ``holders`` has the number of items with each of their words, by its signed hash."""
     words = words_of(pa.array([" ".join(x or "" for x in parts) for parts in items], pa.string()), lower=True)
     terms, term = np.unique(words.hashes, return_inverse=True)
     length = np.diff(words.bounds)
     pair, times = np.unique(term * len(items) + row_of(words.bounds), return_counts=True)
     term, item = pair // len(items), pair % len(items)
-    holders = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
-    norm = K1 * (1 - B + B * length / max(1.0, length.mean()))
+    held = np.array([holders[t] for t in terms.astype(np.int64).tolist()], np.int64)
+    rarity = np.log1p((totals.items - held + 0.5) / (held + 0.5))
+    norm = K1 * (1 - B + B * length / max(1.0, totals.mean_words))
     weight = rarity[term] * times * (K1 + 1) / (times + norm[item])
     weight = weight / np.bincount(item, weight, minlength=len(items))[item]
     key = term * (len(items) // BLOCK + 1) + item // BLOCK
@@ -63,7 +85,7 @@ def build_index(items: list[tuple[str, ...]]) -> Index:
         own = [words_of(pa.array([x or ""], pa.string()), lower=True).hashes for x in parts]
         runs.append([(min(SHINGLE, len(h)), np.unique(shingles(h, min(SHINGLE, len(h))))) for h in own if len(h)])
     return Index(terms, np.searchsorted(term, edges), item, weight, np.searchsorted(term[start], edges), item[start] // BLOCK,
-                 np.maximum.reduceat(weight, start) if len(start) else weight, int(length.max(initial=1)), runs)
+                 np.maximum.reduceat(weight, start) if len(start) else weight, max(1, totals.longest), runs)
 
 
 def _search(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,12 +156,17 @@ def contaminated(docs: DataFrame, items: DataFrame, parts: tuple[str, ...] = ("t
     Words compare without regard to the case of A-Z. Null and empty texts match nothing."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = items.agg(F.sum(reduce(lambda a, b: a + b, [F.coalesce(F.octet_length(p), F.lit(0)) for p in parts]))).first()[0]
-    passes, found = math.ceil((size or 0) / INDEX_BYTES), []
+    whole = F.concat_ws(" ", *parts)
+    size = items.agg(F.count("*").alias("items"), F.avg(word_count(whole)).alias("mean_words"), F.max(word_count(whole)).alias("longest"),
+                     F.sum(F.octet_length(whole)).alias("bytes")).first()
+    passes, found = math.ceil((size.bytes or 0) / INDEX_BYTES), []
+    part = F.pmod(F.xxhash64("item_id", *parts), F.lit(max(1, passes))).alias("part")
+    words = items.select(part, whole.alias("text")).mapInArrow(item_words, "part long, word long")
+    held = staged(words.groupBy("word").agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts")), "item-words")
     for k in range(passes):
-        rows = (items.where(F.pmod(F.xxhash64("item_id", *parts), F.lit(passes)) == k)
-                .select("item_id", *parts).orderBy("item_id", *parts).collect())
-        index = build_index([tuple(r[1:]) for r in rows])
+        rows = items.where(part == k).select("item_id", *parts).orderBy("item_id", *parts).collect()
+        holders = {r.word: r.holders for r in held.where(F.array_contains("parts", k)).select("word", "holders").collect()}
+        index = build_index([tuple(r[1:]) for r in rows], Totals(size.items, size.mean_words, size.longest), holders)
         if not len(index.terms):
             continue
         names = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)],

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rodovia.llm import decontamination as dec
+from rodovia.llm.words import words_of
 
 
 def runs(text, size=5):
@@ -42,9 +44,12 @@ def test_odd_documents_and_several_passes(spark, monkeypatch):
     d = spark.createDataFrame([(*x, 0.5) for x in docs], "doc_id long, text string, score double")
     b = spark.createDataFrame([(*x, 0.5) for x in items], "item_id long, text string, overlap double")
     want = expected(docs, items, 0.8)
-    assert {(r.doc_id, r.item_id) for r in dec.contaminated(d, b).collect()} == want
+    one = dec.contaminated(d, b).collect()
+    assert {(r.doc_id, r.item_id) for r in one} == want
     monkeypatch.setattr(dec, "INDEX_BYTES", 2000)
-    assert {(r.doc_id, r.item_id) for r in dec.contaminated(d, b).collect()} == want
+    many = dec.contaminated(d, b).collect()
+    assert sorted((str(r.doc_id), r.item_id, round(r.score, 9)) for r in many) == sorted(
+        (str(r.doc_id), r.item_id, round(r.score, 9)) for r in one)
     assert dec.contaminated(d.limit(0), b).collect() == [] == dec.contaminated(d, b.limit(0)).collect()
 
 
@@ -52,7 +57,9 @@ def test_block_bounds_lose_no_match():
     """All scores at or above the threshold are found, as by scoring every pair."""
     rng = np.random.default_rng(4)
     items = [(" ".join(f"t{k}" for k in rng.zipf(1.4, 20) % 90),) for _ in range(70)]
-    index = dec.build_index(items)
+    bags = [set(t.split()) for t, in items]
+    hashes = {w: int(words_of(pa.array([w]), lower=True).hashes.astype(np.int64)[0]) for w in set().union(*bags)}
+    index = dec.build_index(items, dec.Totals(len(items), 20.0, 20), {h: sum(w in b for b in bags) for w, h in hashes.items()})
     key = np.unique(rng.integers(0, 50, 2000) * len(index.terms) + rng.integers(0, len(index.terms), 2000))
     passage, term = key // len(index.terms), key % len(index.terms)
     full = np.zeros((50, len(items)))
