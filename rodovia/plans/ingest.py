@@ -9,7 +9,7 @@ actions and restarts never call the API again for a request whose answer is alre
 State folder of a ticket run (``{state}/tickets/run_date=D``; a backfill's D also names its first day):
 
 * ``services`` — the services known when the run started;
-* ``answers`` — the log of answers, a folder per request day;
+* ``answers`` — the log of answers;
 * ``dedup/rows`` — every decoded ticket with ids cleaned, ``dedup/kept`` — the deduplicated
   tickets of the run, ``dedup/audit`` — rows before, removed and kept (counted from those two
   writes), ``rejects`` — failed requests;
@@ -37,7 +37,7 @@ from rodovia.plans.tickets import decode_tickets
 from rodovia.plans.warehouse import services_from
 from rodovia.schemas import OFFER_FIELDS, OFFER_KEY, TICKET_FIELDS, TICKET_KEY, lower_names
 from rodovia.sources import storage
-from rodovia.sources.answer_log import LookupsFailed, fetch_logged, read_log
+from rodovia.sources.answer_log import LookupsFailed, call_missing, fetch_logged, missing_lookups, read_log
 from rodovia.sources.lookup import LookupPolicy, StagedAnswers, fetch, replay_policy, request_body
 from rodovia.sources.tables import append_table
 
@@ -321,24 +321,28 @@ def availability_refresh(spark: SparkSession, source_dir: str, run_date=None) ->
 
 
 def finish_lookups(spark: SparkSession, lookups: DataFrame, lookup_ready, log_dir: str,
-                   policy: LookupPolicy = LookupPolicy(), max_runs: int = 100, wait_s: float = 0.0) -> DataFrame:
+                   policy: LookupPolicy = LookupPolicy(), max_runs: int | None = 100, wait_s: float = 0.0) -> DataFrame:
     """Availability lookups that an outage broke off, run again until every one has an answer.
 
     Each run calls only the lookups without one and ends in an error if a call failed; after ``wait_s`` the next
-    run starts, ``max_runs`` at most. Returns each lookup with ``calls``, made over all runs, and its ``body``."""
-    for left in range(max_runs - 1, -1, -1):
+    run starts, ``max_runs`` at most (None: as many as it takes). Returns each lookup with ``calls``, made over all
+    runs, and its ``body``."""
+    policy, runs = replace(policy, on_error="raise"), 0
+    missing = missing_lookups(spark, lookups, OFFER_REQUEST, log_dir, policy)
+    while True:
         try:
-            answers = fetch_logged(spark, lookups, OFFER_REQUEST, lookup_ready, log_dir, replace(policy, on_error="raise"))
+            call_missing(spark, missing, OFFER_REQUEST, lookup_ready, log_dir, policy)
             break
         except LookupsFailed as e:
-            if not left:
+            runs += 1
+            if runs == max_runs:
                 raise
             log.warning("availability lookups: %s", e)
+            missing = e.missing
             time.sleep(wait_s)
-    calls = read_log(spark, log_dir, [lookups.schema[c] for c in OFFER_REQUEST]).groupBy(*OFFER_REQUEST).agg(
-        F.sum("attempts").cast("int").alias("calls"))
-    same = [answers[c].eqNullSafe(calls[c]) for c in OFFER_REQUEST]
-    return answers.join(calls, same).select(*[answers[c] for c in OFFER_REQUEST], "calls", "body")
+    answered = F.col("http_status") == 200
+    return read_log(spark, log_dir, [lookups.schema[c] for c in OFFER_REQUEST]).groupBy(*OFFER_REQUEST).agg(
+        F.sum("attempts").cast("int").alias("calls"), F.max(F.when(answered, F.col("body"))).alias("body"))
 
 
 # ---------------------------------------------------------------- loads into existing tables

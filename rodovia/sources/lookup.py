@@ -37,11 +37,11 @@ class LookupPolicy:
     min_interval_s: float = 0.0
     requests_per_second: float | None = None  # budget for all partitions together
     on_error: str = "reject"  # "reject": record and go on; "raise": fail the job
-    calls_per_commit: int = 1  # answers that a stop may lose per partition, where answers are logged
+    calls_per_commit: int | None = 1  # answers that a stop may lose per partition, where answers are logged; None: all
     max_failures: int | None = None  # lookups without an answer after which a logged fetch makes no more calls
 
     def __post_init__(self):
-        if min(self.max_attempts, self.max_concurrency, self.calls_per_commit) < 1:
+        if min(self.max_attempts, self.max_concurrency, self.calls_per_commit or 1) < 1 or self.calls_per_commit == 0:
             raise ValueError("max_attempts, max_concurrency and calls_per_commit must be at least 1")
         if self.on_error not in ("reject", "raise"):
             raise ValueError("on_error must be 'reject' or 'raise'")
@@ -58,7 +58,7 @@ class LookupPolicy:
 def replay_policy(spark: SparkSession, **changes) -> LookupPolicy:
     """For answers that are there already: all cores call, without waits, and a partition commits all at once."""
     return replace(LookupPolicy(max_concurrency=spark.sparkContext.defaultParallelism, wait_after_non_200_s=0.0,
-                                calls_per_commit=1_000_000), **changes)
+                                calls_per_commit=None), **changes)
 
 
 class TransportError(Exception):
@@ -152,18 +152,21 @@ def _call_with_policy(transport, session, request: dict, policy: LookupPolicy, s
 
 
 def call_rows(requests: DataFrame, request_cols: list[str], transport, policy: LookupPolicy,
-              sleep: Callable[[float], None] = time.sleep, unanswered=None) -> DataFrame:
+              sleep: Callable[[float], None] = time.sleep, unanswered=None, journal=None) -> DataFrame:
     """Call the transport for every row, in the partitions the rows are in: one after the other within a partition.
-    ``unanswered`` is an accumulator that counts the requests without a 200."""
+    ``unanswered`` is an accumulator that counts the requests without a 200. With a ``journal`` (``journal.Journal``)
+    the answers go there as they arrive, and the result has no rows."""
     out_schema = T.StructType([requests.schema[c] for c in request_cols] + RESULT_FIELDS)
     interval = policy.interval_per_partition_s
 
     def run(batches):
-        session, last = transport.open(), -float("inf")
+        session, last, calls = transport.open(), -float("inf"), journal and journal.open()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_BATCH):
                 rows = []
                 for req in batch.slice(start, ROWS_PER_BATCH).to_pylist():
+                    if calls and (calls.has(req) or calls.gives_up()):
+                        continue
                     if interval:
                         gap = interval - (time.monotonic() - last)
                         if gap > 0:
@@ -172,9 +175,12 @@ def call_rows(requests: DataFrame, request_cols: list[str], transport, policy: L
                     status, attempts, error, body = _call_with_policy(transport, session, req, policy, sleep)
                     if unanswered is not None and status != 200:
                         unanswered.add(1)
-                    rows.append({**{c: req[c] for c in request_cols}, "http_status": status, "attempts": attempts,
-                                 "error": error, "body": body})
+                    row = {**{c: req[c] for c in request_cols}, "http_status": status, "attempts": attempts,
+                           "error": error, "body": body}
+                    calls.add(row) if calls else rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(out_schema))
+        if calls:
+            calls.close()
 
     return requests.mapInArrow(run, out_schema)
 

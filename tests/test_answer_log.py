@@ -1,11 +1,13 @@
 """The log of API answers, with transports made up here."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rodovia.sources.answer_log import LookupsFailed, fetch_logged, read_log
+from rodovia.sources.journal import Journal, TaskJournal
 from rodovia.sources.lookup import LookupPolicy, TransportError
 
 DAY = dt.date(2024, 5, 1)
@@ -78,3 +80,32 @@ def test_a_fetch_gives_up_after_too_many_failures(spark, tmp_path):
 
 def test_no_requests(spark, tmp_path):
     assert run(spark, str(tmp_path / "log"), LookupPolicy(), {}, n=1) and logged(spark, str(tmp_path / "none")) == []
+
+
+def test_a_fetch_is_prepared_once_however_many_calls_it_makes(spark, tmp_path):
+    prepared = []
+    rows = fetch_logged(spark, spark.range(40).select(F.col("id").alias("k")), ["k"],
+                        lambda part: prepared.append(1) or (Scripted(), part.withColumn("plan", F.lit("answer"))),
+                        str(tmp_path / "log"), LookupPolicy(max_concurrency=2))
+    assert rows.count() == 40 and len(prepared) == 1
+
+
+def test_a_task_that_runs_again_repeats_no_call_written_down(tmp_path):
+    def attempt(n):
+        return TaskJournal(Journal(str(tmp_path / "calls"), ["k", "day"]), SimpleNamespace(partitionId=lambda: 3, taskAttemptId=lambda: n))
+
+    answer = {"k": 1, "day": DAY, "http_status": 200, "attempts": 1, "error": None, "body": "[1]\n\u2028"}
+    first = attempt(10)
+    first.add(answer)
+    first.out.write(b'{"k": 2, "day": "2024-05-01", "http_st')  # made up: the worker died while it wrote
+    again = attempt(11)
+    assert again.has({"k": 1, "day": DAY, "more": 0}) and not again.has({"k": 2, "day": DAY})
+
+
+def test_a_cut_off_line_is_no_answer(spark, tmp_path):
+    log = tmp_path / "log"
+    assert len(run(spark, str(log), LookupPolicy(max_concurrency=1), {}, n=3)) == 3
+    file = next(log.glob("calls/*/*.json"))
+    file.write_bytes(file.read_bytes()[:-20])  # as if the worker had died while it wrote
+    assert len(logged(spark, str(log))) == 2
+    assert len(run(spark, str(log), LookupPolicy(), {}, n=3)) == 3
