@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.llm.corpus import read_corpus, staged
+from rodovia.sources.storage import new_run_dir
 
 BUCKET_BYTES = 16 << 20
 
@@ -54,18 +55,18 @@ def shard_documents(docs: DataFrame, shards: int = 24, seed: int = 11) -> DataFr
     return shuffle_into_shards(docs, shards, total, seed)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write sharded documents as Parquet, a folder per shard; slots tell the order of records."""
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write sharded documents as Parquet, a folder per shard, and return them as read from there; slots tell the
+    order of records."""
     sharded.write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def shard_slots(spark: SparkSession, tables_dir: str, shards: int = 24, seed: int = 11) -> DataFrame:
-    """Shard and slot of each document among 24 shards, and its shard if there were one more."""
+    """Deal whole documents into 24 shards and write these; return shard and slot of each document as its shard
+    holds it, and its shard if there were one more."""
+    written = write_shards(shard_documents(read_corpus(spark, tables_dir), shards, seed), new_run_dir(spark, "shards"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = staged(read_corpus(spark, tables_dir).select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")),
-        "shard-records")
-    total = docs.agg(F.sum("size")).first()[0] or 0
-    return shuffle_into_shards(docs, shards, total, seed).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
-        shard_of("doc_id", shards + 1, seed).alias("grown_shard"))
+    return written.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", shards + 1, seed).alias("grown_shard"))

@@ -3,6 +3,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from rodovia.llm import sharding
 from rodovia.llm.sharding import shard_documents, shard_slots
 from tests.conftest import data_dir
 
@@ -40,3 +41,13 @@ def test_odd_rows(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got) == [(0, "a"), (0, "b"), (1, ""), (1, ""), (2, "")]
     assert len({(r["shard"], r["slot"]) for r in got}) == 5
     assert shard_documents(docs.limit(0)).collect() == []
+
+
+def test_shards_hold_whole_documents(spark, tmp_path, monkeypatch):
+    rows = [(i, "x" * i, "site") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(sharding, "new_run_dir", lambda *_: f"{tmp_path}/shards")
+    slots = {r["doc_id"]: r["shard"] for r in shard_slots(spark, str(tmp_path)).collect()}
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert sorted((r["doc_id"], r["text"], r["source"]) for r in written) == rows
+    assert {r["doc_id"]: r["shard"] for r in written} == slots
