@@ -1,8 +1,8 @@
 """Keeping the anti-fraud table current as tickets and dispute events arrive in batches.
 
 What arrived is kept in two tables, a load per batch. A batch touches the orders of its events, and those of its
-tickets that have events. Only ticket loads that may hold one of these orders are read, so the work follows the batch
-and not the history. Nothing that arrived ever leaves the table, so a batch
+tickets that have events. Only ticket loads that may hold one of these orders are read, and only rows of these orders
+are shuffled, so the work follows the batch and not the history. Nothing that arrived ever leaves the table, so a batch
 only adds rows, as one load named after it: readers see all of them or none, and a batch that is applied again, or
 was stopped at any point, adds each row once.
 """
@@ -16,7 +16,7 @@ from rodovia.functions.dates import as_date
 from rodovia.plans.chargebacks import CHARGEBACK_MART_SQL, HOOK_COLUMNS, MART_COLUMNS, mart_rows, ticket_dispute_join
 from rodovia.plans.common import source
 from rodovia.sources import storage
-from rodovia.sources.load_filters import loads_that_may_hold
+from rodovia.sources.load_filters import loads_that_may_hold, stored_keys
 from rodovia.sources.tables import append_table, has_load, read_load, read_table
 
 
@@ -35,11 +35,12 @@ def apply_batch(spark: SparkSession, root: str, batch, tickets: DataFrame, dispu
     is_new, was_there = F.col("arrived_in") == F.lit(batch), F.col("arrived_in") < F.lit(batch)
     events = read_table(spark, f"{root}/disputes")
     new_orders = read_load(spark, f"{root}/tickets", load_id).select(F.col("ord_id").alias("order_id")).distinct()
-    touched = events.where(is_new).select("order_id").union(events.join(new_orders, "order_id", "left_semi").select("order_id")).distinct()
+    touched = stored_keys(events.where(is_new).select("order_id").union(events.join(new_orders, "order_id", "left_semi").select("order_id"))
+                          .where("order_id is not null"))
     loads = loads_that_may_hold(spark, f"{root}/tickets", touched.select(F.xxhash64("order_id").alias("key")), F.xxhash64("ord_id"))
     stored = spark.read.parquet(*loads) if loads else read_load(spark, f"{root}/tickets", load_id)
-    of_orders = events.select(*HOOK_COLUMNS, was_there.alias("event_was_there")).join(touched, "order_id", "left_semi")
-    pairs = ticket_dispute_join(stored.withColumn("ticket_was_there", was_there), of_orders)
+    of_orders = ticket_dispute_join(stored, touched).drop("order_id").withColumn("ticket_was_there", was_there)
+    pairs = ticket_dispute_join(of_orders, events.select(*HOOK_COLUMNS, was_there.alias("event_was_there")).join(touched, "order_id", "left_semi"))
     known = F.col("event_was_there") & F.col("ticket_was_there")
     added = mart_rows(pairs, known.alias("known")).groupBy(*MART_COLUMNS).agg(F.max("known").alias("known")).where("not known")
     append_table(spark, added.select(*MART_COLUMNS, F.lit(batch).alias("added_in")), f"{root}/mart", load_id)

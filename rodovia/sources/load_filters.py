@@ -14,10 +14,19 @@ from rodovia.sources import storage
 from rodovia.sources.tables import committed_loads, current_version
 
 HASHES = 4
+#: Up to so many keys are sent to every executor.
+FEW_KEYS = 1 << 20
 #: Bits of a filter: one load of ten million keys is then read in vain for one absent key in about 200.
 BITS = 1 << 27
 
 
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys``, stored. If they are few, a join sends them to every executor, so the tables that
+    they are looked up in aren't shuffled, however large these are."""
+    stored = storage.stage(keys.sparkSession, keys.distinct(), "wanted-keys")
+    return F.broadcast(stored) if stored.count() <= FEW_KEYS else stored
+
+
 def _bits_of(keys: DataFrame) -> DataFrame:
     """``key, word, bit``: the places of each key in a filter."""
     places = F.array(*[F.pmod(F.xxhash64("key", F.lit(i)), F.lit(BITS)) for i in range(HASHES)])
@@ -45,6 +54,8 @@ def loads_that_may_hold(spark: SparkSession, path: str, wanted: DataFrame, key:
         return []
     filters = [_filter(spark, path, load, key) for load in committed_loads(spark, version)]
     stored = spark.read.schema("load string, word long, bits long").parquet(*filters)
-    found = (_bits_of(wanted.select("key").distinct()).join(stored, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    asked = storage.stage(spark, wanted.select("key").distinct(), "wanted-keys")
+    bits = _bits_of(asked)
+    found = (stored.join(F.broadcast(bits) if asked.count() * HASHES <= FEW_KEYS else bits, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
              .groupBy("key", "load").count().where(F.col("count") == HASHES))
     return sorted(r[0] for r in found.select("load").distinct().collect())

@@ -55,3 +55,16 @@ def test_only_loads_with_an_order_of_the_batch_are_read(spark, halves, tmp_path,
     assert read and all("batch-2024-01-02" in f for f in read[0])
     assert normalise([tuple(r)[:45] for r in upkeep.read_mart(spark, str(tmp_path)).collect()]) == normalise(
         [tuple(r) for r in build_chargeback_mart(t, d).collect()])
+
+
+def test_stored_tickets_and_filters_are_not_shuffled(spark, halves, tmp_path, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if every table were large
+    try:
+        plans = []
+        monkeypatch.setattr(upkeep, "ticket_dispute_join", lambda t, d: plans.append(ticket_dispute_join(t, d)) or plans[-1])
+        for n, (t, d) in enumerate(halves[:2], 1):
+            upkeep.apply_batch(spark, str(tmp_path), f"2024-01-0{n}", t, d)
+        of_orders = plans[-2]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in of_orders and "Exchange hashpartitioning" not in of_orders
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
