@@ -38,7 +38,7 @@ from rodovia.plans.warehouse import services_from
 from rodovia.schemas import OFFER_FIELDS, OFFER_KEY, TICKET_FIELDS, TICKET_KEY, lower_names
 from rodovia.sources import storage
 from rodovia.sources.answer_log import LookupsFailed, call_missing, fetch_logged, missing_lookups, read_log
-from rodovia.sources.lookup import LookupPolicy, StagedAnswers, fetch, replay_policy, request_body
+from rodovia.sources.lookup import LookupPolicy, StagedAnswers, fetch, replay_policy, request_body, small_batches
 from rodovia.sources.tables import append_table
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,8 @@ def _offer_join(requests: DataFrame, offer_responses: DataFrame, cols: list[str]
 def stage_answers(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
     """Write fetched answers in one commit and read them back: later actions reuse the staged rows
     instead of calling the API again, and a committed stage is never fetched twice."""
-    return spark.read.parquet(storage.write_once(spark, fetched, path))
+    with small_batches(spark):
+        return spark.read.parquet(storage.write_once(spark, fetched, path))
 
 
 def ticket_fetch(spark: SparkSession, source_dir: str, max_attempts: int = 1, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from rodovia.sources import storage
 from rodovia.sources.journal import Journal
-from rodovia.sources.lookup import RESULT_FIELDS, LookupPolicy, call_rows
+from rodovia.sources.lookup import RESULT_FIELDS, LookupPolicy, call_rows, small_batches
 
 #: Puts what a task wrote in place when the task commits; the default waits for the whole job.
 COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -86,12 +86,14 @@ def call_missing(spark: SparkSession, missing: DataFrame, request_cols: list[str
     schema = T.StructType([*[missing.schema[c] for c in request_cols], *RESULT_FIELDS])
     if policy.calls_per_commit is None:
         writer = call_rows(rows, request_cols, transport, calling, sleep, failed).write.mode("append").options(**COMMIT_PER_TASK)
-        (writer.partitionBy(day) if day else writer).parquet(f"{log}/tasks")
+        with small_batches(spark):
+            (writer.partitionBy(day) if day else writer).parquet(f"{log}/tasks")
     else:
         folder = f"{log}/calls/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         most = policy.max_failures if policy.on_error == "raise" else None
-        call_rows(rows, request_cols, transport, calling, sleep, failed,
-                  Journal(folder, request_cols, policy.calls_per_commit, most)).write.format("noop").mode("overwrite").save()
+        called = call_rows(rows, request_cols, transport, calling, sleep, failed, Journal(folder, request_cols, policy.calls_per_commit, most))
+        with small_batches(spark):
+            called.write.format("noop").mode("overwrite").save()
     if policy.on_error == "raise" and failed.value:
         new = read_log(spark, log, schema.fields[:len(request_cols)]) if policy.calls_per_commit is None else _journalled(spark, folder, schema)
         left = _dealt(spark, _without_answer(missing.drop("__task"), _final(new, policy), request_cols), policy, request_cols, day)

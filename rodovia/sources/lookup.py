@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Callable
 
@@ -120,6 +121,21 @@ class TicketApi:
 
 
 ROWS_PER_BATCH = 256  # answers handed on at a time
+
+
+@contextmanager
+def small_batches(spark: SparkSession):
+    """For the time of a fetch, Spark hands Python so few rows at a time too: replayed requests carry whole answers,
+    and a worker would hold thousands of them."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROWS_PER_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 RESULT_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
     T.StructField("attempts", T.IntegerType()),

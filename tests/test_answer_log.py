@@ -3,9 +3,11 @@
 import datetime as dt
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rodovia.sources import answer_log
 from rodovia.sources.answer_log import LookupsFailed, fetch_logged, read_log
 from rodovia.sources.journal import Journal, TaskJournal
 from rodovia.sources.lookup import LookupPolicy, TransportError
@@ -109,3 +111,21 @@ def test_a_cut_off_line_is_no_answer(spark, tmp_path):
     file.write_bytes(file.read_bytes()[:-20])  # as if the worker had died while it wrote
     assert len(logged(spark, str(log))) == 2
     assert len(run(spark, str(log), LookupPolicy(), {}, n=3)) == 3
+
+
+@pytest.mark.parametrize("per_commit", [1, None])
+def test_python_gets_few_requests_at_a_time(spark, tmp_path, monkeypatch, per_commit):
+    most = spark.sparkContext.accumulator(0)
+
+    def counting(rows, *_):
+        def sizes(batches):
+            for batch in batches:
+                most.add(batch.num_rows > 256)
+                yield pa.record_batch({"k": batch.column("k")})
+        return rows.mapInArrow(sizes, "k long")
+
+    monkeypatch.setattr(answer_log, "call_rows", counting)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    answer_log.call_missing(spark, spark.range(5000).select(F.col("id").alias("k"), F.lit(0).alias("__task")), ["k"],
+                            lambda part: (None, part), str(tmp_path), LookupPolicy(calls_per_commit=per_commit))
+    assert most.value == 0 and spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
